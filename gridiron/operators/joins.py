@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest table, in rows, that is sent whole to every task.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. A larger table is left to
+    the planner, which shuffles both sides (and adaptive execution may still
+    broadcast it if its measured size is small).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
