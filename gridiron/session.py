@@ -68,3 +68,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def state_path(spark: SparkSession, *parts: str) -> str:
     """A path below the checkpoint root, for one job's state or output."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Jobs that run Python on executors (grouped state functions) need it when
+    the package is not installed there. The package is zipped once per
+    application into the shared checkpoint folder and added with
+    ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_gridiron_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = state_path(spark, "pyfiles", sc.applicationId)
+    os.makedirs(target_dir, exist_ok=True)
+    archive = os.path.join(target_dir, "gridiron.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._gridiron_shipped = True
