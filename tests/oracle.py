@@ -2,68 +2,49 @@
 
 from __future__ import annotations
 
-import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("play_feed", "game_docs", "schedules", "rosters", "player_prices")
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
+def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
-
-
-def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "isoformat") and getattr(v, "tzinfo", None) is not None:
-        return v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v)
-    if isinstance(v, float):
-        return round(v, 6)
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
-
-
-def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
-    out = []
-    for rec in df[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return con
 
 
-def spark_rows(sdf, columns=None) -> list[tuple]:
-    columns = columns or sdf.columns
-    sdf.sparkSession.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
-    pdf = sdf.select(*columns).toPandas()
-    return rows_of(pdf, columns)
+def _normalised(con, relation: str, columns) -> str:
+    kinds = {row[0]: row[1] for row in con.execute(f"DESCRIBE SELECT * FROM {relation}").fetchall()}
+    cols = []
+    for name in columns:
+        kind = kinds[name]
+        if "TIME ZONE" in kind:
+            cols.append(f"CAST(timezone('UTC', \"{name}\") AS TIMESTAMP) AS \"{name}\"")
+        elif kind in ("DOUBLE", "FLOAT"):
+            cols.append(f"round(\"{name}\", 6) AS \"{name}\"")
+        else:
+            cols.append(f"\"{name}\"")
+    return "SELECT " + ", ".join(cols) + f" FROM {relation}"
 
 
 def assert_same_rows(sdf, tables_dir: str, sql: str):
-    columns = sdf.columns
-    got = spark_rows(sdf, columns)
-    want = rows_of(duckdb_frame(tables_dir, sql), columns)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+    """The Spark result and the statement's result are equal as multisets."""
+    columns = list(sdf.columns)
+    got = sdf.toArrow()
+    con = connect(tables_dir)
+    con.register("spark_result", got)
+    con.execute(f"CREATE TEMP TABLE sql_result AS {sql}")
+    a = _normalised(con, "spark_result", columns)
+    b = _normalised(con, "sql_result", columns)
+    n_got = con.execute("SELECT count(*) FROM spark_result").fetchone()[0]
+    n_want = con.execute("SELECT count(*) FROM sql_result").fetchone()[0]
+    missing = con.execute(f"SELECT * FROM (({b}) EXCEPT ALL ({a})) LIMIT 5").fetchall()
+    extra = con.execute(f"SELECT * FROM (({a}) EXCEPT ALL ({b})) LIMIT 5").fetchall()
+    assert n_got == n_want and not missing and not extra, \
+        f"rows {n_got} vs {n_want}; missing {missing}; unexpected {extra}"
