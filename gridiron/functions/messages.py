@@ -60,13 +60,15 @@ def parse_message(value: Column | str = "value") -> Column:
     return F.from_json(_col(value), MESSAGE_SCHEMA, JSON_OPTIONS)
 
 
-def decoded_fields(value: Column | str = "value") -> dict[str, Column]:
+def decoded_fields(value: Column | str = "value", parsed: Column | None = None) -> dict[str, Column]:
     """Typed fields and the reject reason of each message, as named columns.
 
-    Text is returned as stored: no trimming, case change or normalisation.
+    ``parsed`` is the message already parsed by :func:`parse_message`, if the
+    caller has it. Text is returned as stored: no trimming, case change or
+    normalisation.
     """
     value = _col(value)
-    msg = parse_message(value)
+    msg = parse_message(value) if parsed is None else parsed
     player_id, player_name, position = msg["player_id"], msg["player_name"], msg["position"]
     yards, touchdown, stamp = msg["yards"], msg["touchdown"], msg["timestamp"]
     epoch = msg["epoch_timestamp"]

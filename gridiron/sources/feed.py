@@ -12,13 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridiron.functions.messages import PLAY_COLUMNS, decoded_fields
+from gridiron.functions.messages import PLAY_COLUMNS, decoded_fields, parse_message
 from gridiron.sources.tables import read_table
 
 
+def spread_records(feed: DataFrame, key: str = "msg_seq") -> DataFrame:
+    """Hash-partition the records on ``key`` when the scan gave fewer splits
+    than the cluster runs tasks at once.
+
+    A feed stored in few large row groups is read by few tasks, while
+    decoding the JSON is the costly step. Partitioning on the record number
+    lets the later per-record deduplication reuse this partitioning instead
+    of adding a shuffle. A feed already split into enough parts is left as is.
+    """
+    parallelism = feed.sparkSession.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() >= parallelism:
+        return feed
+    return feed.repartition(max(parallelism, int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))), key)
+
+
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw feed records, copies included."""
-    return read_table(spark, tables_dir, "play_feed")
+    return spread_records(read_table(spark, tables_dir, "play_feed"))
 
 
 def decode_feed(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -27,10 +42,16 @@ def decode_feed(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``keep`` lists raw feed columns to carry along (for example ``value``
     for quarantine, ``ingest_ts`` for lateness). Copies are not removed.
     """
-    fields = decoded_fields(F.col("value"))
-    cols = [F.col("msg_seq").alias("seq")] + [F.col(c) for c in keep]
-    cols += [expr.alias(name) for name, expr in fields.items()]
-    return feed.select(*cols)
+    # The parsed message passes through a one-element generator: each value
+    # is parsed once, and filters on decoded columns stay above the parse
+    # instead of being pushed down and re-running it.
+    parsed = F.inline(F.array(F.struct(F.col("value").alias("_value"), parse_message("value").alias("_msg"))))
+    carried = [c for c in keep if c != "value"]
+    staged = feed.select(F.col("msg_seq").alias("seq"), *[F.col(c) for c in carried], parsed)
+    fields = decoded_fields(F.col("_value"), F.col("_msg"))
+    out = staged.select("seq", *carried, *([F.col("_value").alias("value")] if "value" in keep else []),
+                        *[expr.alias(name) for name, expr in fields.items()])
+    return out
 
 
 def once_per_record(df: DataFrame, key: str = "seq") -> DataFrame:
