@@ -51,3 +51,16 @@ def write_play_pool(pool: DataFrame, path: str) -> None:
 def read_play_pool(spark: SparkSession, path: str) -> DataFrame:
     """Read a pool written by :func:`write_play_pool`."""
     return spark.read.schema(POOL_SCHEMA).options(**POOL_CSV_OPTIONS).csv(path)
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rosters, prices or plays stored as JSON lines, read with an explicit schema."""
+    return spark.read.schema(schema).json(path)
+
+
+def combine_plays(*pools: DataFrame) -> DataFrame:
+    """Concatenate play pools, keeping duplicates (UNION ALL by column name)."""
+    out = pools[0]
+    for pool in pools[1:]:
+        out = out.unionByName(pool)
+    return out

@@ -73,3 +73,17 @@ def read_log(spark: SparkSession, root: str, schema: str | None = None, fmt: str
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(root)
+
+
+def publish_messages(messages: DataFrame, target: str, fmt: str = "parquet", **options: str) -> None:
+    """Publish keyed messages (``key`` bytes, ``value`` text).
+
+    ``fmt="kafka"`` sends them to the topic named by the ``topic`` option
+    (needs the Kafka connector); any file format appends them to the folder
+    ``target``.
+    """
+    frame = messages.select("key", "value")
+    if fmt == "kafka":
+        frame.write.format("kafka").options(**options).save()
+    else:
+        frame.write.mode("append").format(fmt).options(**options).save(target)
