@@ -79,14 +79,20 @@ def decoded_fields(value: Column | str = "value", parsed: Column | None = None)
     yards_present = yards.isNotNull() & (F.schema_of_variant(yards) != F.lit("VOID"))
 
     unparsed = value.isNull() | msg.isNull() | msg[CORRUPT].isNotNull()
-    fields_ok = (_is_string(player_id) & _is_string(player_name) & _is_string(position)
-                 & _is_string(stamp) & F.coalesce(yards_present, F.lit(False)))
+    play_fields_ok = (_is_string(player_id) & _is_string(player_name) & _is_string(position)
+                      & F.coalesce(yards_present, F.lit(False)))
     reason = (F.when(unparsed, F.lit(UNPARSED))
-              .when(~fields_ok, F.lit(MISSING_FIELD))
+              .when(~(play_fields_ok & _is_string(stamp)), F.lit(MISSING_FIELD))
               .when(yards_int.isNull(), F.lit(BAD_YARDS))
               .when(play_ts.isNull(), F.lit(BAD_TIME)))
+    # The same checks with the timestamp field ignored altogether, for
+    # windows on arrival time.
+    reason_untimed = (F.when(unparsed, F.lit(UNPARSED))
+                      .when(~play_fields_ok, F.lit(MISSING_FIELD))
+                      .when(yards_int.isNull(), F.lit(BAD_YARDS)))
     return {
         "reason": reason,
+        "reason_untimed": reason_untimed,
         "play_ts": play_ts,
         "player_id": F.try_variant_get(player_id, "$", "string"),
         "player_name": F.try_variant_get(player_name, "$", "string"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridiron.plans.common import PLAYS_CTE_SQL, with_ctes
 from gridiron.sources.feed import read_plays
 
 # HyperLogLog++ relative standard deviation for distinct players.
@@ -40,3 +41,9 @@ def approx_top_players(spark: SparkSession, tables_dir: str, share: float = 0.01
     per = read_plays(spark, tables_dir).groupBy("player_id").agg(F.count(F.lit(1)).alias("plays_estimate"))
     total = per.select(F.sum("plays_estimate")).scalar()
     return per.where(F.col("plays_estimate") >= total * F.lit(share))
+
+
+# The counts are exact, so the selection can be stated exactly.
+APPROX_TOP_PLAYERS_SQL = with_ctes(PLAYS_CTE_SQL, body="""
+SELECT player_id, COUNT(*) AS plays_estimate FROM plays GROUP BY player_id
+HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM plays)""")

@@ -9,11 +9,12 @@ zero-padded yyyy-MM-dd_HH:mm:ss time (UTC), and touchdown 0 when missing.
 
 PLAYS_CTE_SQL = """
 feed_once AS (
-    SELECT msg_seq, any_value(value) AS value, any_value(ingest_ts) AS ingest_ts
+    SELECT msg_seq, any_value(value) AS value, any_value(ingest_ts) AS ingest_ts,
+           any_value(feed_partition) AS feed_partition, any_value(routing_key) AS routing_key
     FROM play_feed GROUP BY msg_seq
 ),
 feed_json AS (
-    SELECT msg_seq AS seq, ingest_ts,
+    SELECT msg_seq AS seq, ingest_ts, feed_partition, routing_key,
            CASE WHEN json_valid(value) AND json_type(value::JSON) = 'OBJECT' THEN value::JSON END AS j
     FROM feed_once
 ),
@@ -28,7 +29,8 @@ plays AS (
                 THEN CAST(j->>'$.touchdown' AS INTEGER) ELSE 0 END AS touchdown,
            CAST(timezone('UTC', ingest_ts) AS TIMESTAMP) AS ingest_ts,
            CASE WHEN json_type(j, '$.epoch_timestamp') IN ('BIGINT', 'UBIGINT')
-                THEN CAST(j->>'$.epoch_timestamp' AS BIGINT) END AS epoch_sent
+                THEN CAST(j->>'$.epoch_timestamp' AS BIGINT) END AS epoch_sent,
+           feed_partition, routing_key
     FROM feed_json
     WHERE j IS NOT NULL
       AND json_type(j, '$.player_id') = 'VARCHAR'
@@ -41,6 +43,15 @@ plays AS (
       AND try_strptime(j->>'$.timestamp', '%Y-%m-%d_%H:%M:%S') IS NOT NULL
 )"""
 
+# Plays whose only fault may be their time: the timestamp field is ignored.
+PLAYS_UNTIMED_CTE_SQL = PLAYS_CTE_SQL.replace(
+    """      AND json_type(j, '$.timestamp') = 'VARCHAR'
+""", "").replace(
+    """      AND regexp_full_match(j->>'$.timestamp', '[0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}:[0-9]{2}:[0-9]{2}')
+      AND try_strptime(j->>'$.timestamp', '%Y-%m-%d_%H:%M:%S') IS NOT NULL
+""", "").replace("strptime(j->>'$.timestamp', '%Y-%m-%d_%H:%M:%S') AS play_ts",
+                 "try_strptime(j->>'$.timestamp', '%Y-%m-%d_%H:%M:%S') AS play_ts")
+
 ROSTERS_CTE_SQL = """
 roster AS (
     SELECT DISTINCT user_id, player_name FROM rosters WHERE player_name IS NOT NULL

@@ -86,6 +86,15 @@ def routing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                          position_code("position").alias("expected_partition"))
 
 
+ROUTING_SUMMARY_SQL = with_ctes(PLAYS_CTE_SQL, body="""
+, k AS (SELECT position, decode(routing_key) AS key_text, feed_partition FROM plays)
+SELECT position, key_text, feed_partition, COUNT(*) AS plays,
+       COALESCE(key_text = position OR (position = 'QB' AND key_text = 'QA'), false) AS key_ok,
+       CAST(CASE position WHEN 'TE' THEN 0 WHEN 'QB' THEN 1 WHEN 'WR' THEN 2 WHEN 'RB' THEN 3 END AS INTEGER)
+           AS expected_partition
+FROM k GROUP BY 1, 2, 3""")
+
+
 def namesake_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names carried by two or more player ids: distinct ids and plays."""
     plays = read_plays(spark, tables_dir)
