@@ -31,6 +31,8 @@ def prefix_sum(df: DataFrame, key: Sequence[str], order: Sequence[str], value: C
     rows = df.withColumn("_v", value).withColumn("_bucket", bucket)
     within = Window.partitionBy(*key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("_local", F.sum("_v").over(within))
+    # Bucket totals come from the same partitioned rows, so the input is
+    # read and shuffled once; the offsets table has one row per bucket.
     totals = rows.groupBy(*key, "_bucket").agg(F.sum("_v").alias("_bucket_sum"))
     before = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*key, "_bucket", F.coalesce(F.sum("_bucket_sum").over(before), F.lit(0)).alias("_offset"))

@@ -2,14 +2,15 @@
 
 Plays shrink to one row per (window, player name) before the roster fan-out,
 so the join multiplies aggregated rows, never raw plays. Winners are picked
-with a mergeable ``max`` over (points, -user_id), which Spark computes
-partially before the shuffle; no window function or sort over a whole
-window's users is needed.
+with a mergeable numeric ``max`` of a key ordering (points, -user_id),
+which Spark computes partially in a hash table before the shuffle; no
+window function or sort over a whole window's users is needed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,11 +46,29 @@ def user_units(player_units: DataFrame, rosters: DataFrame, by: Sequence[str] =
     return joined.groupBy(*by, "user_id").agg(F.sum("units").alias("units"))
 
 
+# Winner order as one exact DECIMAL(38,0): units * 2e19 + (1e19 - user_id).
+# Any LONG user_id gives a tie part in (0, 2e19), so a larger key means more
+# units, then a lower user_id; a numeric max aggregates in a hash table,
+# where a max over a struct would sort every (window, user) row.
+_TIE_SPAN = Decimal(2 * 10**19)
+_TIE_BASE = Decimal(10**19)
+
+
+def _dec(value: Decimal):
+    return F.lit(value).cast("decimal(38,0)")
+
+
+def winner_key(units: str = "units", user_id: str = "user_id"):
+    return (F.col(units).cast("decimal(38,0)") * _dec(_TIE_SPAN)
+            + (_dec(_TIE_BASE) - F.col(user_id).cast("decimal(38,0)")))
+
+
 def pick_winners(user_units_df: DataFrame, by: Sequence[str] = WINDOW_COLS) -> DataFrame:
     """One user per group: most units, ties to the lowest user_id."""
-    best = F.max(F.struct(F.col("units"), (-F.col("user_id")).alias("neg_user")))
-    return (user_units_df.groupBy(*by).agg(best.alias("best"))
-            .select(*by, (-F.col("best.neg_user")).alias("user_id"), F.col("best.units").alias("units")))
+    best = user_units_df.groupBy(*by).agg(F.max(winner_key()).alias("_k"))
+    tie = F.pmod(F.col("_k"), _dec(_TIE_SPAN))
+    return best.select(*by, (_dec(_TIE_BASE) - tie).cast("long").alias("user_id"),
+                       ((F.col("_k") - tie) / _dec(_TIE_SPAN)).cast("long").alias("units"))
 
 
 def league_winner_units(plays: DataFrame, rosters: DataFrame, duration: str = LEAGUE_WINDOW,

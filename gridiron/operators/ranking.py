@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridiron.session import checkpoint_root
+from gridiron.session import state_path
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -31,16 +32,16 @@ def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "r
     """Number all rows 1, 2, ... in ``order`` without a single-partition window.
 
     Rows are range-partitioned on the order and sorted within partitions,
-    materialised once in the shared checkpoint folder (so both passes see
-    the same partitions), then numbered as the count of rows in earlier
-    partitions plus the position inside the partition. The per-partition
+    given an id (partition number and position inside it), written once to
+    the shared checkpoint folder, then numbered as the count of rows in
+    earlier partitions plus the position inside the partition. The per-partition
     count table has one row per partition, so broadcasting it is bounded.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    stable = sorted_df.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    # Row ids are stored with the rows, so both passes below agree on them.
+    stable = materialize(sorted_df.withColumn("_rid", F.monotonically_increasing_id()))
     stable = stable.withColumn("_part", F.shiftright(F.col("_rid"), _ROW_BITS))
     counts = stable.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -50,3 +51,18 @@ def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "r
     local = F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     return (numbered.withColumn(rank_col, F.coalesce(F.col("_offset"), F.lit(0)) + local + F.lit(1))
             .drop("_rid", "_part", "_offset"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an intermediate result once, as Parquet in the shared checkpoint
+    folder, and read it back.
+
+    Plans that use the result several times then neither recompute nor
+    re-read its inputs, and the lineage is cut, so a lost executor does not
+    send the work back to the raw feed. Unlike an RDD checkpoint, the input
+    is computed only once.
+    """
+    spark = df.sparkSession
+    path = state_path(spark, "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

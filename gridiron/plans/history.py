@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridiron.functions.scoring import to_points
 from gridiron.operators import history as hs
-from gridiron.operators.ranking import top_k_per_group
+from gridiron.operators.ranking import materialize, top_k_per_group
 from gridiron.plans.common import PLAYS_CTE_SQL, with_ctes
 from gridiron.sources.feed import read_plays
 
@@ -19,7 +19,9 @@ HISTORY_COLUMNS = ("seq", "play_ts", "player_id", "player_name", "position", "ya
 
 
 def _running(spark: SparkSession, tables_dir: str, as_written: bool) -> DataFrame:
-    ran = hs.running_units(read_plays(spark, tables_dir), as_written=as_written)
+    # The prefix sum reads its input twice (bucket totals, then rows), so the
+    # decoded plays are written once rather than decoded twice.
+    ran = hs.running_units(materialize(read_plays(spark, tables_dir)), as_written=as_written)
     return ran.select(*HISTORY_COLUMNS, to_points("units").alias("player_points"))
 
 
@@ -92,9 +94,11 @@ def player_history_page(spark: SparkSession, tables_dir: str, player_name: str |
 
     By default the name with the most plays (ties to the smallest name).
     """
-    view = score_history_view(spark, tables_dir)
+    ran = running_points(spark, tables_dir)
+    keep = ("seq", "player_name", "position", "yards", "touchdown", "player_points")
+    view = hs.last_per_key(ran, ["player_id", "play_ts"], ["seq"], keep)
     if player_name is None:
-        counts = read_plays(spark, tables_dir).groupBy("player_name").agg(F.count(F.lit(1)).alias("plays"))
+        counts = ran.groupBy("player_name").agg(F.count(F.lit(1)).alias("plays"))
         chosen = counts.agg(F.min(F.struct((-F.col("plays")).alias("neg"), "player_name")).alias("c"))
         rows = view.join(F.broadcast(chosen.select(F.col("c.player_name").alias("player_name"))), "player_name")
     else:
@@ -166,13 +170,19 @@ def merge_latest(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def merge_latest_plays(spark: SparkSession, tables_dir: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
     """The latest-play table after merging plays from ``cutoff`` on into the
-    table built from earlier plays."""
+    table built from earlier plays.
+
+    Both sides come from one pass over the plays: per player, the newest
+    play before the cutoff (the stored row) and the newest after it (the
+    update) are kept by one aggregation, then merged.
+    """
     plays = read_plays(spark, tables_dir)
-    boundary = F.to_timestamp(F.lit(cutoff))
-    stored = hs.last_per_key(plays.where(F.col("play_ts") < boundary), ["player_id"], ["play_ts", "seq"],
-                             ["player_name", "position", "yards", "touchdown"])
-    updates = plays.where(F.col("play_ts") >= boundary)
-    return merge_latest(stored, updates)
+    before = F.col("play_ts") < F.to_timestamp(F.lit(cutoff))
+    row = F.struct("play_ts", "seq", "player_name", "position", "yards", "touchdown")
+    sides = plays.groupBy("player_id").agg(F.max(F.when(before, row)).alias("stored"),
+                                           F.max(F.when(~before, row)).alias("update"))
+    merged = sides.select("player_id", F.greatest("stored", "update").alias("m"))
+    return merged.select("player_id", "m.seq", "m.play_ts", "m.player_name", "m.position", "m.yards", "m.touchdown")
 
 
 MERGE_LATEST_PLAYS_SQL = with_ctes(PLAYS_CTE_SQL, body="""

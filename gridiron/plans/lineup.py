@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridiron.functions.scoring import to_points
 from gridiron.operators import lineup as lu
+from gridiron.operators.ranking import materialize
 from gridiron.plans.common import PLAYS_CTE_SQL, with_ctes
 from gridiron.sources.feed import read_plays
 from gridiron.sources.rosters import read_prices
@@ -98,9 +99,10 @@ def best_lineups_by_window(spark: SparkSession, tables_dir: str, budget: int = l
 
 def lineup_gap_by_window(spark: SparkSession, tables_dir: str, budget: int = lu.BUDGET) -> DataFrame:
     """Best against greedy lineup per window: points, costs and the gap."""
-    best = _best_units(spark, tables_dir, budget).groupBy("window_start").agg(
+    cands = materialize(window_candidates(spark, tables_dir))
+    best = lu.best_lineup(cands, budget, by=BY_WINDOW).groupBy("window_start").agg(
         F.sum("units").alias("b_units"), F.sum("price").alias("best_cost"))
-    greedy = _greedy_units(spark, tables_dir, budget).groupBy("window_start").agg(
+    greedy = lu.greedy_lineup(cands, budget, by=BY_WINDOW).groupBy("window_start").agg(
         F.sum("units").alias("g_units"), F.sum("price").alias("greedy_cost"))
     both = best.join(greedy, "window_start", "left")
     return both.select("window_start", to_points("b_units").alias("best_points"), "best_cost",

@@ -54,13 +54,17 @@ def decode_feed(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return out
 
 
-def once_per_record(df: DataFrame, key: str = "seq") -> DataFrame:
+def once_per_record(df: DataFrame) -> DataFrame:
     """Keep one copy of each record.
 
-    Copies are equal in every column, so any copy serves. The shuffle is on
-    the record number, which is uniformly spread, so no task gets a hot key.
+    Copies of a record share its number and are equal in every column, so
+    their decoded rows are equal too, and a distinct over the decoded row
+    (which includes the record number) keeps exactly one per record. Unlike
+    keeping the first row per number, this aggregates in a hash table
+    without sorting, and it reuses the partitioning on the record number,
+    which is uniformly spread, so no task gets a hot key.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def plays_from_feed(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
