@@ -40,15 +40,27 @@ def prefix_sum(df: DataFrame, key: Sequence[str], order: Sequence[str], value: C
     return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_v", "_bucket", "_local", "_offset")
 
 
-def running_units(plays: DataFrame, as_written: bool = False) -> DataFrame:
+def running_units(plays: DataFrame, as_written: bool = False, opening: DataFrame | None = None) -> DataFrame:
     """Each play with ``units``: its player's running total after it.
 
-    ``as_written`` reproduces a known fault of the original score job,
-    which read the yards where the touchdown belonged: a play earns twice its
-    yards and touchdowns are ignored.
+    ``opening`` (player_id, units) holds stored totals to continue from;
+    players without one start at 0. ``as_written`` reproduces a known fault
+    of the original score job, which read the yards where the touchdown
+    belonged: a play earns twice its yards and touchdowns are ignored.
     """
     earned = (F.col("yards").cast("long") * 2) if as_written else play_units()
-    return prefix_sum(plays, ["player_id"], ["play_ts", "seq"], earned, "units")
+    ran = prefix_sum(plays, ["player_id"], ["play_ts", "seq"], earned, "units")
+    if opening is None:
+        return ran
+    start = opening.select("player_id", F.col("units").alias("_opening"))
+    return (ran.join(start, "player_id", "left")
+            .withColumn("units", F.col("units") + F.coalesce("_opening", F.lit(0)))
+            .drop("_opening"))
+
+
+def drop_untimed(plays: DataFrame) -> DataFrame:
+    """Plays without a usable time take no part in time-based operators."""
+    return plays.where(F.col("play_ts").isNotNull())
 
 
 def last_per_key(df: DataFrame, key: Sequence[str], version: Sequence[str], keep: Sequence[str]) -> DataFrame:
