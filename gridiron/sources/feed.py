@@ -51,7 +51,10 @@ def decode_feed(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     fields = decoded_fields(F.col("_value"), F.col("_msg"))
     out = staged.select("seq", *carried, *([F.col("_value").alias("value")] if "value" in keep else []),
                         *[expr.alias(name) for name, expr in fields.items()])
-    return out
+    # A second one-element generator keeps filters on the decoded columns
+    # (such as "is a play") from being inlined into the projection above,
+    # which would evaluate the time parsing and type checks twice.
+    return out.select(F.inline(F.array(F.struct(*[F.col(c) for c in out.columns]))))
 
 
 def once_per_record(df: DataFrame) -> DataFrame:
