@@ -51,8 +51,8 @@ def is_completed_pass():
 
 
 def is_reception(as_written: bool = False):
-    """Receptions; ``as_written`` keeps only those without a touchdown value,
-    reproducing the original extraction, which lost the others."""
+    """Receptions; ``as_written`` keeps only those without a touchdown value
+    (the as-written pool rule, for comparison with pools built that way)."""
     cond = F.col("stat_type") == F.lit("receive")
     return cond & F.col("touchdown_raw").isNull() if as_written else cond
 

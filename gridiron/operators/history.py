@@ -44,9 +44,10 @@ def running_units(plays: DataFrame, as_written: bool = False, opening: DataFrame
     """Each play with ``units``: its player's running total after it.
 
     ``opening`` (player_id, units) holds stored totals to continue from;
-    players without one start at 0. ``as_written`` reproduces a known fault
-    of the original score job, which read the yards where the touchdown
-    belonged: a play earns twice its yards and touchdowns are ignored.
+    players without one start at 0. ``as_written`` applies the as-written
+    scoring, where the yards are read in place of the touchdown: a play earns
+    twice its yards and touchdowns are ignored, matching histories stored
+    under that rule.
     """
     earned = (F.col("yards").cast("long") * 2) if as_written else play_units()
     ran = prefix_sum(plays, ["player_id"], ["play_ts", "seq"], earned, "units")

@@ -23,7 +23,8 @@ def extract_play_pool(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_play_pool_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The pool as the original extraction produced it, losing receptions that carry a touchdown value."""
+    """The pool under the as-written rule: receptions that carry a touchdown value are dropped,
+    so pools built that way can be compared."""
     return ex.extract_plays(read_games(spark, tables_dir), as_written=True).select(*ex.POOL_COLUMNS)
 
 

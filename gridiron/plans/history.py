@@ -31,7 +31,8 @@ def running_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_points_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running points as the original score job computed them: 2 x yards per play, touchdowns ignored."""
+    """Running points under the as-written scoring: 2 x yards per play, touchdowns ignored,
+    matching score histories stored under that rule."""
     return _running(spark, tables_dir, as_written=True)
 
 
