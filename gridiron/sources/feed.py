@@ -28,7 +28,7 @@ def spread_records(feed: DataFrame, key: str = "msg_seq") -> DataFrame:
     parallelism = feed.sparkSession.sparkContext.defaultParallelism
     if feed.rdd.getNumPartitions() >= parallelism:
         return feed
-    return feed.repartition(max(parallelism, int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))), key)
+    return feed.repartition(parallelism, key)
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from gridiron.functions.messages import encode_value
 from gridiron.sources.feed import decode_feed, plays_from_feed, rejects_from_feed
 from tests.helpers import feed_frame, message
 
+# A valid message with non-ASCII letters, made up for the test.
 GOOD = message("2026-11-01_05:00:00", "p1", "Zoë Ñandú", "QB", 7, 1)
 
 
