@@ -53,18 +53,23 @@ def build_session(master: str | None = None, app_name: str = "gridiron",
     return prepare(builder.getOrCreate())
 
 
+_PRIVATE_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` when it is set. Only when it
-    is unset (a local run) is a fresh private folder created and recorded in
-    the session, so later calls agree on it.
+    is unset (a local run) is a fresh private folder created, once per
+    application, and used as the context's checkpoint folder.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="gridiron-state-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _PRIVATE_ROOTS.get(sc.applicationId)
+        if root is None:
+            root = tempfile.mkdtemp(prefix="gridiron-state-")
+            _PRIVATE_ROOTS[sc.applicationId] = root
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
@@ -80,8 +85,8 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python on executors (grouped state functions) need it when
     the package is not installed there. The package is zipped once per
-    application into the shared checkpoint folder and added with
-    ``addPyFile``.
+    application on the driver and added with ``addPyFile``, which copies it
+    to every executor.
     """
     import zipfile
 
@@ -89,9 +94,7 @@ def ship_package(spark: SparkSession) -> None:
     if getattr(sc, "_gridiron_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = state_path(spark, "pyfiles", sc.applicationId)
-    os.makedirs(target_dir, exist_ok=True)
-    archive = os.path.join(target_dir, "gridiron.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="gridiron-pyfiles-"), "gridiron.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _dirs, files in os.walk(package_dir):
             for name in files:
