@@ -36,9 +36,10 @@ def run_in_two_parts(spark, chunks, start, scratch):
     for part in (range(0, half), range(half, len(chunks))):
         for i in part:
             write_chunk(incoming, i, chunks[i])
-        query = start(read_feed_stream(spark, incoming, max_files_per_trigger=1), checkpoint)
-        query.awaitTermination()
-        assert query.exception() is None
+        started = start(read_feed_stream(spark, incoming, max_files_per_trigger=1), checkpoint)
+        for query in started if isinstance(started, list) else [started]:
+            query.awaitTermination()
+            assert query.exception() is None
 
 
 def feed_chunks(spark, tables_dir, parts=6):
@@ -154,3 +155,16 @@ def test_league_stream_equals_batch_outside_exceptions(spark, data_root, scratch
         assert streamed.get(start) == row
     assert set(streamed) <= set(batch) | doubtful
     assert len(streamed) > len(batch) // 2
+
+
+def test_league_with_quarantine(spark, data_root, scratch, small_chunks):
+    tables = os.path.join(data_root, "sf0.001")
+    rosters = read_rosters(spark, tables)
+    out = {k: os.path.join(scratch, k) for k in ("winners", "current", "plays", "bad")}
+    run_in_two_parts(spark, small_chunks, lambda s, cp: jobs.start_league_with_quarantine(
+        s, rosters, out["winners"], out["current"], out["plays"], out["bad"], cp), scratch)
+    for q in spark.streams.active:
+        q.awaitTermination()
+    rejects = sorted((r["seq"], r["reason"]) for r in spark.read.parquet(out["bad"]).collect())
+    assert rejects == sorted((r["seq"], r["reason"]) for r in feed_plans.quarantine_bad_messages(spark, tables).collect())
+    assert spark.read.parquet(out["winners"]).count() > 0
