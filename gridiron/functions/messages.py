@@ -9,7 +9,8 @@ number from one that is text.
 
 Every record gets a ``reason``: null for a valid play, else the first of
 
-* ``unparsed``: the value is null, empty, or not one complete JSON object;
+* ``unparsed``: the value is null, empty, or not one complete JSON object
+  (text after the closing brace included);
 * ``missing_field``: player_id, player_name, position, timestamp absent,
   null or not a JSON string, or yards absent or null;
 * ``bad_yards``: yards is not a JSON integer that fits an INT;
@@ -78,7 +79,10 @@ def decoded_fields(value: Column | str = "value", parsed: Column | None = None)
     yards_int = F.when(_is_integer(yards), F.try_variant_get(yards, "$", "int"))
     yards_present = yards.isNotNull() & (F.schema_of_variant(yards) != F.lit("VOID"))
 
-    unparsed = value.isNull() | msg.isNull() | msg[CORRUPT].isNotNull()
+    # The parser stops after the first complete object; a value is one object
+    # only if nothing but whitespace follows its closing brace.
+    one_object = F.endswith(F.rtrim(value, F.lit(" \t\r\n")), F.lit("}"))
+    unparsed = value.isNull() | msg.isNull() | msg[CORRUPT].isNotNull() | ~F.coalesce(one_object, F.lit(False))
     play_fields_ok = (_is_string(player_id) & _is_string(player_name) & _is_string(position)
                       & F.coalesce(yards_present, F.lit(False)))
     reason = (F.when(unparsed, F.lit(UNPARSED))

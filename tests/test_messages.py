@@ -41,11 +41,13 @@ def test_reasons_in_order(spark):
         message("2026-11-01_05:00:00", "p1", "Name", "QB", 7, None),
         message("2026-11-01_05:00:00", "p1", "Name", "QB", -3, touchdown=None, producer="replay-2"),
         message("", "p1", None, "QB", 7.0),
+        GOOD + " trailing text",
+        GOOD + " \n",
     ]
     assert reasons(spark, values) == [
         None, "unparsed", "unparsed", "unparsed", "unparsed", "unparsed", "unparsed",
         "missing_field", "missing_field", "missing_field", "bad_yards", "bad_yards", "bad_yards",
-        "bad_time", "bad_time", "bad_time", "bad_time", None, None, "missing_field",
+        "bad_time", "bad_time", "bad_time", "bad_time", None, None, "missing_field", "unparsed", None,
     ]
 
 
