@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC wall clock for all timestamps, adaptive
 # execution for runtime re-planning (partition coalescing, skew splitting,
@@ -43,6 +43,7 @@ def build_session(master: str | None = None, app_name: str = "gridiron",
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     conf.update(REQUIRED_CONF)
+    conf["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
@@ -75,11 +76,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and go on from there.
+
+    Later steps neither recompute it nor depend on any executor. Spark deletes
+    the files once nothing refers to them, where
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def state_path(spark: SparkSession, *parts: str) -> str:
     """A path below the checkpoint root, for one job's state or output."""
     return os.path.join(checkpoint_root(spark), *parts)
 
 
+def delete_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made below the checkpoint root in this run."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
