@@ -21,7 +21,7 @@ import math
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 K1, B = 1.2, 0.75
-POSTING_BLOCK = 16
+BLOCKS = 256
 
 
 def triples(words: Sequence[str]) -> set[tuple[str, ...]]:
@@ -47,14 +47,14 @@ class Item:
 
 @dataclass
 class ItemIndex:
-    """Inverted index of test items. ``postings`` and ``blocks`` are by term number."""
+    """Inverted index of test items. ``postings`` and ``block_most`` are by term number."""
 
     items: list[Item]
     terms: dict[str, int]
     postings: list[tuple[list[int], list[float]]]
-    blocks: list[list[float]] = field(default_factory=list)
-    upper: np.ndarray | None = None
-    passage: int = 0
+    block_most: np.ndarray
+    block_items: int
+    passage: int
 
     @classmethod
     def build(cls, rows: Sequence[tuple[int, str, str | None]]) -> ItemIndex:
@@ -77,42 +77,59 @@ class ItemIndex:
         for word, held in holders.items():
             terms[word] = len(postings)
             postings.append((list(held), [idf[word] * c * (K1 + 1) / (c + norm[at]) / own[at] for at, c in held.items()]))
-        blocks = [[max(w[i:i + POSTING_BLOCK]) for i in range(0, len(w), POSTING_BLOCK)] for _, w in postings]
-        upper = np.array([max(b) for b in blocks] + [0.0])
-        return cls(items, terms, postings, blocks, upper, 2 * max((len(i.words) for i in items), default=1))
-
-    def search(self, query: Sequence[int], least: float) -> list[int]:
-        """Places of all items that score at least ``least``, by block-max WAND."""
-        lists = [[self.postings[t][0], self.postings[t][1], self.blocks[t], float(self.upper[t]), 0] for t in query]
+        block_items = max(4, -(-len(items) // BLOCKS))
+        block_most = np.zeros((len(terms), -(-len(items) // block_items)), dtype=np.float32)
+        for term, (held, weights) in enumerate(postings):
+            np.maximum.at(block_most[term], np.array(held) // block_items, weights)
+        return cls(items, terms, postings, block_most, block_items, 2 * max((len(i.words) for i in items), default=1))
+
+    def search(self, query: np.ndarray, least: float) -> list[int]:
+        """Places of all items that score at least ``least``, by block-max WAND.
+
+        A block of items is skipped unless the query's terms could reach
+        ``least`` in it together.
+        """
         found = []
-        while lists:
-            lists.sort(key=lambda entry: entry[0][entry[4]])
-            bound, pivot = 0.0, -1
-            for i, entry in enumerate(lists):
-                bound += entry[3]
-                if bound >= least:
-                    pivot = i
-                    break
-            if pivot < 0:
-                break
-            item = lists[pivot][0][lists[pivot][4]]
-            while pivot + 1 < len(lists) and lists[pivot + 1][0][lists[pivot + 1][4]] == item:
-                pivot += 1
-            head = lists[:pivot + 1]
-            for entry in head:
-                entry[4] = bisect_left(entry[0], item, entry[4])
-            held = [e for e in head if e[4] < len(e[0])]
-            if sum(e[2][e[4] // POSTING_BLOCK] for e in held) >= least:
-                here = [e for e in held if e[0][e[4]] == item]
-                if sum(e[1][e[4]] for e in here) >= least:
-                    found.append(item)
-            for entry in held:
-                if entry[0][entry[4]] == item:
-                    entry[4] += 1
-            lists = [e for e in lists if e[4] < len(e[0])]
+        possible = self.block_most[query].sum(axis=0)
+        for block in np.flatnonzero(possible >= least - 1e-4):
+            begin, end = int(block) * self.block_items, (int(block) + 1) * self.block_items
+            lists = []
+            for term in query.tolist():
+                held, weights = self.postings[term]
+                at = bisect_left(held, begin)
+                if at < len(held) and held[at] < end:
+                    lists.append([held, weights, float(self.block_most[term, block]) + 1e-6, at])
+            found += wand(lists, end, least)
         return found
 
 
+def wand(lists: list[list], end: int, least: float) -> list[int]:
+    """Items below ``end`` that score at least ``least`` over ``lists`` of (items, weights, largest weight, place)."""
+    found = []
+    while lists:
+        lists.sort(key=lambda entry: entry[0][entry[3]])
+        bound, pivot = 0.0, None
+        for entry in lists:
+            bound += entry[2]
+            if bound >= least:
+                pivot = entry[0][entry[3]]
+                break
+        if pivot is None:
+            break
+        score = 0.0
+        for entry in lists:
+            if entry[0][entry[3]] > pivot:
+                break
+            entry[3] = bisect_left(entry[0], pivot, entry[3])
+            if entry[3] < len(entry[0]) and entry[0][entry[3]] == pivot:
+                score += entry[1][entry[3]]
+                entry[3] += 1
+        if score >= least:
+            found.append(pivot)
+        lists = [entry for entry in lists if entry[3] < len(entry[0]) and entry[0][entry[3]] < end]
+    return found
+
+
 def split_item(text: str, answer: str | None) -> tuple[list[str], list[str]]:
     """Words of question and answer."""
     if answer is not None:
@@ -127,17 +144,11 @@ def leaked_items(text: str, index: ItemIndex, retrieve: float, overlap: float) -
     number = index.terms.get
     terms = np.fromiter((number(w, -1) for w in words), np.int64, len(words))
     width, step = index.passage, max(1, index.passage // 2)
-    starts = np.arange(0, max(1, len(words) - step), step)
-    # What a passage's words could score at most decides which passages need a search.
-    most = np.concatenate([[0.0], np.cumsum(index.upper[terms])])
-    possible = most[np.minimum(starts + width, len(words))] - most[starts] >= retrieve
     found: dict[int, tuple[float, float]] = {}
-    for start in starts[possible]:
+    for start in range(0, max(1, len(words) - step), step):
         query = np.unique(terms[start:start + width])
         query = query[query >= 0]
-        if index.upper[query].sum() < retrieve:
-            continue
-        hits = index.search(query.tolist(), retrieve)
+        hits = index.search(query, retrieve)
         present = triples(words[start:start + width]) if hits else set()
         for at in hits:
             item = index.items[at]
@@ -149,7 +160,7 @@ def leaked_items(text: str, index: ItemIndex, retrieve: float, overlap: float) -
 
 
 def find_leaks(documents: DataFrame, items: DataFrame, retrieve: float = 0.6, overlap: float = 0.8,
-               items_per_index: int = 20_000) -> DataFrame:
+               items_per_index: int = 5_000) -> DataFrame:
     """Leaked test items: one row per document and item.
 
     ``documents`` has (doc_id, text), ``items`` (item_id, text) and maybe
