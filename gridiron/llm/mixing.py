@@ -139,7 +139,8 @@ def draw_slots(sources: DataFrame, blocks_per_shard: int, seed: int) -> DataFram
     runs = owned.where("quota > 0").select(
         "source", "blocks", "quota", "_from", "_all",
         F.explode(F.sequence(F.lit(0), F.floor((F.col("quota") - 1) / F.lit(blocks_per_shard)))).alias("_run"))
-    runs = runs.repartition(F.xxhash64("source", "_run"))
+    parallel = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = runs.repartition(parallel, F.xxhash64("source", "_run"))
     last = F.least(F.col("quota"), (F.col("_run") + 1) * F.lit(blocks_per_shard)) - 1
     tickets = runs.select("*", F.explode(F.sequence(F.col("_run") * F.lit(blocks_per_shard), last)).alias("_ticket"))
     place = permuted(F.col("_from") + F.col("_ticket"), F.col("_all"), F.lit(seed))
@@ -158,7 +159,9 @@ def join_blocks(placed: DataFrame, slots: DataFrame, block_tokens: int) -> DataF
     begin = F.greatest(F.lit(0), F.col("_block") * length - F.col("start"))
     end = F.least(F.col("size"), (F.col("_block") + 1) * length - F.col("start"))
     shares = shares.withColumn("from_token", begin).withColumn("tokens", end - begin)
-    used = slots.withColumnRenamed("source", "_source")
+    # Slots grow with the corpus, but Spark sees only the few rows they are made from; without the
+    # hint it would broadcast them.
+    used = slots.withColumnRenamed("source", "_source").hint("merge")
     joined = shares.join(used, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("block")))
     words = F.regexp_extract_all("text", F.lit(TOKEN_WITH_GAP), F.lit(0))
     cut = F.array_join(F.slice(words, (F.col("from_token") + 1).cast("int"), F.col("tokens").cast("int")), "")
