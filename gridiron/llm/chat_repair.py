@@ -19,6 +19,7 @@ ordered by role and text. Turns without conversation id form one conversation.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -82,6 +83,18 @@ def stretch_cost(roles: list[str | None]) -> np.ndarray:
     return total
 
 
+def path_costs(roles: list[str | None], begin: int) -> np.ndarray:
+    """Least cost of reaching each state from ``begin``."""
+    cost = [FAR] * 4
+    cost[begin] = 0.0
+    for role in roles:
+        after = [FAR] * 4
+        for source, target, price, _, _ in MOVES[role]:
+            after[target] = min(after[target], cost[source] + price)
+        cost = after
+    return np.array(cost)
+
+
 def ending(costs: np.ndarray) -> np.ndarray:
     """Costs by last state, with the empty answer that a conversation without one gets."""
     closing = np.array([FAR, 2 * INSERT, INSERT, 0.0])
@@ -90,11 +103,11 @@ def ending(costs: np.ndarray) -> np.ndarray:
 
 def cheapest_path(roles: list[str | None], begin: int, end: int) -> list[tuple[int, str, int]]:
     """(state after, action, inserted state) for each turn, from state ``begin`` to ``end``."""
-    cost = np.full(4, FAR)
+    cost = [FAR] * 4
     cost[begin] = 0.0
     back = []
     for role in roles:
-        best, how = np.full(4, FAR), [None] * 4
+        best, how = [FAR] * 4, [None] * 4
         for move in MOVES[role]:
             before, after, price = move[:3]
             if cost[before] + price < best[after]:
@@ -113,68 +126,53 @@ def repair_chats(turns: DataFrame, opening: str = "<|{role}|>\n", closing: str =
                  joint: str = "\n") -> DataFrame:
     """Repair (conv_id, turn, role, text) and render it.
 
-    Returns one row per piece of the repaired chat: conv_id, turn (null for an
-    inserted turn), ``piece`` (order within the turn), role, action (keep,
-    relabel, merge, insert, close), text and ``rendered``. The rendered pieces
-    of a conversation, in order of turn and piece, are its formatted text.
+    Returns one row per piece of the repaired chat: conv_id, turn (of the turn
+    it comes from, or is inserted for), ``piece`` (order within the turn), role,
+    action (keep, relabel, merge, insert, close), text, ``rendered`` and
+    ``place``. The rendered pieces of a conversation, in order of ``place``, are
+    its formatted text.
     """
     ordered = [F.col("conv_id"), F.col("turn"), F.col("role"), F.col("text")]
     laid = stored(turns.select("conv_id", "turn", "role", "text").repartitionByRange(*ordered).sortWithinPartitions(*ordered))
 
-    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[object, pd.DataFrame]]:
-        """Consecutive turns of one conversation, as they lie in this task, batch by batch."""
-        for batch in batches:
-            ids = batch["conv_id"].astype("Int64")
-            new = (ids.fillna(0).ne(ids.fillna(0).shift()) | ids.isna().ne(ids.isna().shift())).cumsum()
-            for _, part in batch.groupby(new.to_numpy(), sort=False):
-                value = part["conv_id"].iloc[0]
-                yield (None if pd.isna(value) else int(value)), part
-
     def sum_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Cost matrices of this task's first and last conversation, which may go on elsewhere."""
         first = last = None
-        for conv, part in stretches(batches):
-            cost = stretch_cost([known(r) for r in part["role"]])
-            if last is not None and last[0] == conv:
-                last[1] = combine(last[1], cost)
-            else:
-                last = [conv, cost]
-                first = first or last
+        for last in conversations(batches):
+            first = first or last
         edges = [e for e in (first, last if last is not first else None) if e is not None]
-        yield pd.DataFrame([(TaskContext.get().partitionId(), i, e[0] is None, e[0] or 0, e[1].ravel().tolist())
-                            for i, e in enumerate(edges)], columns=["part", "place", "none", "conv", "cost"])
+        yield pd.DataFrame([(TaskContext.get().partitionId(), i, conv is None, conv or 0,
+                             stretch_cost([known(t[2]) for t in part]).ravel().tolist())
+                            for i, (conv, part) in enumerate(edges)], columns=["part", "place", "none", "conv", "cost"])
 
     borders = laid.mapInPandas(sum_up, "part int, place int, none boolean, conv long, cost array<double>").collect()
     entries, exits = border_states(sorted(borders, key=lambda r: (r["part"], r["place"])))
 
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         me = TaskContext.get().partitionId()
-        held: list[pd.DataFrame] = []
-        current: object = ()
-        number = 0
-
-        def settle(last: bool) -> pd.DataFrame:
-            part = pd.concat(held)
-            goes_on = last and (me, current) in exits
-            begin = entries.get((me, current), START) if number == 1 else START
-            roles = [known(r) for r in part["role"]]
-            if goes_on:
-                end = exits[me, current]
-            else:
-                end = int(ending(stretch_cost(roles)[begin]).argmin())
-            return pieces(part, cheapest_path(roles, begin, end), None if goes_on else end, opening, closing, joint, begin)
-
-        for conv, part in stretches(batches):
-            if held and conv != current:
-                yield settle(False)
-                held = []
-            if not held:
-                current, number = conv, number + 1
-            held.append(part)
+
+        def settle(conv: int | None, part: list[tuple], first: bool, last: bool) -> list[tuple]:
+            begin = entries.get((me, conv), START) if first else START
+            roles = [known(t[2]) for t in part]
+            goes_on = last and (me, conv) in exits
+            end = exits[me, conv] if goes_on else int(ending(path_costs(roles, begin)).argmin())
+            return pieces(part, cheapest_path(roles, begin, end), not goes_on, opening, closing, joint, begin)
+
+        rows: list[tuple] = []
+        held, count, done = None, 0, me << 40
+        for conversation in conversations(batches):
+            if held:
+                rows += settle(*held, count == 1, False)
+            held, count = conversation, count + 1
+            if len(rows) >= 5000:
+                yield frame(rows, done)
+                rows, done = [], done + len(rows)
         if held:
-            yield settle(True)
+            rows += settle(*held, count == 1, True)
+        yield frame(rows, done)
 
-    return laid.mapInPandas(render, "conv_id long, turn long, piece int, role string, action string, text string, rendered string")
+    return laid.mapInPandas(render, "conv_id long, turn long, piece int, role string, action string, text string, "
+                                    "rendered string, place long")
 
 
 def border_states(borders: list) -> tuple[dict, dict]:
@@ -203,33 +201,47 @@ def border_states(borders: list) -> tuple[dict, dict]:
     return entries, exits
 
 
-def pieces(part: pd.DataFrame, path: list[tuple[int, str, int]], end: int | None, opening: str, closing: str,
-           joint: str, begin: int) -> pd.DataFrame:
+def conversations(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int | None, list[tuple]]]:
+    """Consecutive turns (conv_id, turn, role, text) of one conversation, as they lie in a task."""
+
+    def whole(column: pd.Series) -> list[int | None]:
+        return [None if pd.isna(v) else int(v) for v in column]
+
+    turns = (turn for batch in batches
+             for turn in zip(whole(batch["conv_id"]), whole(batch["turn"]), batch["role"], batch["text"]))
+    for conv, part in groupby(turns, key=lambda turn: turn[0]):
+        yield conv, list(part)
+
+
+def frame(rows: list[tuple], begin: int) -> pd.DataFrame:
+    out = pd.DataFrame(rows, columns=["conv_id", "turn", "piece", "role", "action", "text", "rendered"])
+    return out.astype({"conv_id": "Int64", "turn": "Int64"}).assign(place=range(begin, begin + len(rows)))
+
+
+def pieces(part: list[tuple], path: list[tuple[int, str, int]], ends: bool, opening: str, closing: str,
+           joint: str, begin: int) -> list[tuple]:
     """Rendered rows. A turn is closed where the next one opens, as a merge may still extend it."""
-    conv = part["conv_id"].iloc[0]
     rows, before = [], begin
 
-    def add(turn: object, piece: int, state: int, action: str, text: str, rendered: str) -> None:
+    def add(piece: int, state: int, action: str, text: str, rendered: str) -> None:
         rows.append((conv, turn, piece, ROLES[state - 1], action, text, rendered))
 
-    for turn, text, (state, action, inserted) in zip(part["turn"], part["text"], path):
+    for (conv, turn, _, text), (state, action, inserted) in zip(part, path):
         text = text if isinstance(text, str) else ""
         ended = closing if before != START else ""
         if action == "merge":
-            add(turn, 1, state, action, text, joint + text)
+            add(1, state, action, text, joint + text)
         else:
             if action == "insert":
-                add(turn, 0, inserted, action, "", ended + opening.format(role=ROLES[inserted - 1]))
-                ended = closing
-            add(turn, 1, state, "keep" if action == "insert" else action, text, ended + opening.format(role=ROLES[state - 1]) + text)
+                add(0, inserted, action, "", ended + opening.format(role=ROLES[inserted - 1]))
+                action, ended = "keep", closing
+            add(1, state, action, text, ended + opening.format(role=ROLES[state - 1]) + text)
         before = state
-    if end is not None:
-        last = part["turn"].iloc[-1]
+    if ends:
         piece = 2
         while before != ASSISTANT:
             before = USER if before == SYSTEM else ASSISTANT
-            add(last, piece, before, "close", "", closing + opening.format(role=ROLES[before - 1]))
+            add(piece, before, "close", "", closing + opening.format(role=ROLES[before - 1]))
             piece += 1
         rows[-1] = (*rows[-1][:6], rows[-1][6] + closing)
-    out = pd.DataFrame(rows, columns=["conv_id", "turn", "piece", "role", "action", "text", "rendered"])
-    return out.astype({"conv_id": "Int64", "turn": "Int64"})
+    return rows
