@@ -29,7 +29,7 @@ CORRUPT = "_corrupt_record"
 MESSAGE_FIELDS = ("timestamp", "epoch_timestamp", "player_id", "player_name",
                   "position", "yards", "touchdown")
 MESSAGE_SCHEMA = ", ".join(f"{name} VARIANT" for name in MESSAGE_FIELDS) + f", {CORRUPT} STRING"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 # Reasons a feed record is not a play, in the order they are tested.
 UNPARSED = "unparsed"
@@ -61,6 +61,23 @@ def parse_message(value: Column | str = "value") -> Column:
     return F.from_json(_col(value), MESSAGE_SCHEMA, JSON_OPTIONS)
 
 
+def is_one_object(value: Column) -> Column:
+    """Whether a value that begins with a JSON object holds nothing else.
+
+    The parser stops after the first complete object. Where the first closing
+    brace is also the last character, nothing can follow. Other values are
+    parsed again as the only element of an array and as the only field of an
+    object; text that follows breaks at least one of the two.
+    """
+    text = F.rtrim(value, F.lit(" \t\r\n"))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", options)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v variant", options)
+    return (F.when(~F.endswith(text, F.lit("}")), F.lit(False))
+            .when(F.instr(text, "}") == F.length(text), F.lit(True))
+            .otherwise(F.coalesce(F.size(in_array) == 1, F.lit(False)) & in_object["v"].isNotNull()))
+
+
 def decoded_fields(value: Column | str = "value", parsed: Column | None = None) -> dict[str, Column]:
     """Typed fields and the reject reason of each message, as named columns.
 
@@ -79,9 +96,7 @@ def decoded_fields(value: Column | str = "value", parsed: Column | None = None)
     yards_int = F.when(_is_integer(yards), F.try_variant_get(yards, "$", "int"))
     yards_present = yards.isNotNull() & (F.schema_of_variant(yards) != F.lit("VOID"))
 
-    # The parser stops after the first complete object; a value is one object
-    # only if nothing but whitespace follows its closing brace.
-    one_object = F.endswith(F.rtrim(value, F.lit(" \t\r\n")), F.lit("}"))
+    one_object = is_one_object(value)
     unparsed = value.isNull() | msg.isNull() | msg[CORRUPT].isNotNull() | ~F.coalesce(one_object, F.lit(False))
     play_fields_ok = (_is_string(player_id) & _is_string(player_name) & _is_string(position)
                       & F.coalesce(yards_present, F.lit(False)))
@@ -108,6 +123,17 @@ def decoded_fields(value: Column | str = "value", parsed: Column | None = None)
     }
 
 
+def decoded_price(line: Column | str = "line") -> dict[str, Column]:
+    """Name and price of a price file's line; both null unless the line is one
+    JSON object with a text name and an integer price."""
+    line = _col(line)
+    parsed = F.from_json(line, f"player_name VARIANT, price VARIANT, {CORRUPT} STRING", JSON_OPTIONS)
+    name, price = parsed["player_name"], parsed["price"]
+    valid = is_one_object(line) & parsed[CORRUPT].isNull() & _is_string(name) & _is_integer(price)
+    return {"player_name": F.when(valid, F.try_variant_get(name, "$", "string")),
+            "price": F.when(valid, F.try_variant_get(price, "$", "bigint"))}
+
+
 def encode_value(play_ts: Column | str = "play_ts", player_id: Column | str = "player_id",
                  player_name: Column | str = "player_name", position: Column | str = "position",
                  yards: Column | str = "yards", touchdown: Column | str = "touchdown") -> Column:

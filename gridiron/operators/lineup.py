@@ -12,8 +12,8 @@ prices by exact name, and cut to the ``k`` best per position. Two pickers:
   is kept, so work per group is bounded by budget x k, never k^4.
 
 Everything is grouped by ``by`` (for example the window start), so one job
-picks a lineup for every group. The candidate table (at most 4 k rows per
-group) is materialised once, since each picker reads it several times.
+picks a lineup for every group. Each picker reads the candidate table (at most
+4 k rows per group) several times, so callers store it first.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridiron.functions.scoring import play_units
-from gridiron.operators.joins import broadcast_if_small
-from gridiron.operators.ranking import materialize, top_k_per_group
+from gridiron.operators.ranking import top_k_per_group
 
 LINEUP_POSITIONS = ("QB", "TE", "WR", "RB")
 BUDGET = 400
@@ -54,7 +53,7 @@ def position_units(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def join_prices(scores: DataFrame, prices: DataFrame) -> DataFrame:
     """Inner join on exact name: unpriced players drop out before ranking."""
-    return scores.join(broadcast_if_small(prices.select("player_name", "price")), "player_name")
+    return scores.join(prices.select("player_name", "price"), "player_name")
 
 
 def top_candidates(priced: DataFrame, k: int = TOP_K, by: Sequence[str] = ()) -> DataFrame:
@@ -89,7 +88,7 @@ def greedy_lineup(candidates: DataFrame, budget: int = BUDGET, k: int = TOP_K, b
     """The first greedy step whose four ranks exist and cost strictly under
     ``budget``: four rows per group with ``step``; no rows if none qualifies."""
     candidates, keys = _grouped(candidates, by)
-    return _ungrouped(_greedy(materialize(candidates), budget, k, keys), by)
+    return _ungrouped(_greedy(candidates, budget, k, keys), by)
 
 
 def _greedy(candidates: DataFrame, budget: int, k: int, by: Sequence[str]) -> DataFrame:
@@ -126,7 +125,7 @@ def best_lineup(candidates: DataFrame, budget: int = BUDGET, by: Sequence[str] =
     lower total price, then QB, TE, WR, RB names ascending. No rows when no
     combination is affordable."""
     candidates, keys = _grouped(candidates, by)
-    return _ungrouped(_best(materialize(candidates), budget, keys), by)
+    return _ungrouped(_best(candidates, budget, keys), by)
 
 
 def _best(candidates: DataFrame, budget: int, by: Sequence[str]) -> DataFrame:
@@ -147,7 +146,7 @@ def affordable_counts(candidates: DataFrame, budget: int = BUDGET, by: Sequence[
     candidate per position costing strictly under ``budget``), counted by a
     dynamic program over the total price."""
     candidates, keys = _grouped(candidates, by)
-    return _ungrouped(_affordable(materialize(candidates), budget, keys), by)
+    return _ungrouped(_affordable(candidates, budget, keys), by)
 
 
 def _affordable(candidates: DataFrame, budget: int, by: Sequence[str]) -> DataFrame:

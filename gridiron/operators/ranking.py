@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridiron.session import state_path
+from gridiron.session import stored
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -23,8 +22,8 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     input partition are exchanged.
     """
     w = Window.partitionBy(*group).orderBy(*order)
-    ranked = df.withColumn(rank_col, F.row_number().over(w) - F.lit(1 - first))
-    return ranked.where(F.col(rank_col) < F.lit(k + first))
+    best = df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= F.lit(k))
+    return best.withColumn(rank_col, F.col(rank_col) - F.lit(1 - first))
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
@@ -41,7 +40,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "r
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     # Row ids are stored with the rows, so both passes below agree on them.
-    stable = materialize(sorted_df.withColumn("_rid", F.monotonically_increasing_id()))
+    stable = stored(sorted_df.withColumn("_rid", F.monotonically_increasing_id()))
     stable = stable.withColumn("_part", F.shiftright(F.col("_rid"), _ROW_BITS))
     counts = stable.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -51,18 +50,3 @@ def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "r
     local = F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     return (numbered.withColumn(rank_col, F.coalesce(F.col("_offset"), F.lit(0)) + local + F.lit(1))
             .drop("_rid", "_part", "_offset"))
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write an intermediate result once, as Parquet in the shared checkpoint
-    folder, and read it back.
-
-    Plans that use the result several times then neither recompute nor
-    re-read its inputs, and the lineage is cut, so a lost executor does not
-    send the work back to the raw feed. Unlike an RDD checkpoint, the input
-    is computed only once.
-    """
-    spark = df.sparkSession
-    path = state_path(spark, "tables", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return spark.read.parquet(path)

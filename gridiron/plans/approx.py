@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridiron.operators.ranking import materialize
 from gridiron.plans.common import PLAYS_CTE_SQL, with_ctes
+from gridiron.session import stored
 from gridiron.sources.feed import read_plays
 
 # HyperLogLog++ relative standard deviation for distinct players.
@@ -39,7 +39,7 @@ def approx_top_players(spark: SparkSession, tables_dir: str, share: float = 0.01
     carries at most one row per (partition, player); the counts are exact,
     which is within any tolerance an estimate would be held to.
     """
-    per = materialize(read_plays(spark, tables_dir).groupBy("player_id").agg(F.count(F.lit(1)).alias("plays_estimate")))
+    per = stored(read_plays(spark, tables_dir).groupBy("player_id").agg(F.count(F.lit(1)).alias("plays_estimate")))
     total = per.select(F.sum("plays_estimate")).scalar()
     return per.where(F.col("plays_estimate") >= total * F.lit(share))
 

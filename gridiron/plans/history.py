@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridiron.functions.scoring import to_points
+from gridiron.functions.scoring import play_units, to_points
 from gridiron.operators import history as hs
-from gridiron.operators.ranking import materialize, top_k_per_group
+from gridiron.operators.ranking import top_k_per_group
 from gridiron.plans.common import PLAYS_CTE_SQL, with_ctes
+from gridiron.session import stored
 from gridiron.sources.feed import read_plays
 
 HISTORY_COLUMNS = ("seq", "play_ts", "player_id", "player_name", "position", "yards", "touchdown")
@@ -21,7 +22,7 @@ HISTORY_COLUMNS = ("seq", "play_ts", "player_id", "player_name", "position", "ya
 def _running(spark: SparkSession, tables_dir: str, as_written: bool) -> DataFrame:
     # The prefix sum reads its input twice (bucket totals, then rows), so the
     # decoded plays are written once rather than decoded twice.
-    ran = hs.running_units(materialize(read_plays(spark, tables_dir)), as_written=as_written)
+    ran = hs.running_units(stored(read_plays(spark, tables_dir)), as_written=as_written)
     return ran.select(*HISTORY_COLUMNS, to_points("units").alias("player_points"))
 
 
@@ -66,7 +67,7 @@ def current_points(spark: SparkSession, tables_dir: str,
     """Each player's total points and newest play; requested ids without plays get 0 points."""
     plays = read_plays(spark, tables_dir)
     per_player = plays.groupBy("player_id").agg(
-        F.sum(F.col("yards") + F.col("touchdown")).alias("units"),
+        F.sum(play_units()).alias("units"),
         F.max(F.struct("play_ts", "seq", "player_name")).alias("_last"))
     current = per_player.select("player_id", F.col("_last.player_name").alias("player_name"), "units",
                                 F.col("_last.play_ts").alias("last_play_ts"))
@@ -144,7 +145,7 @@ FROM plays GROUP BY 1, 2""")
 def position_leaders(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` best names by points at each position over the whole feed, ignoring price."""
     plays = read_plays(spark, tables_dir)
-    per_name = plays.groupBy("position", "player_name").agg(F.sum(F.col("yards") + F.col("touchdown")).alias("units"))
+    per_name = plays.groupBy("position", "player_name").agg(F.sum(play_units()).alias("units"))
     top = top_k_per_group(per_name, ["position"], [F.desc("units"), F.asc("player_name")], k)
     return top.select("position", F.col("rank").cast("int").alias("rank"), "player_name",
                       to_points("units").alias("points"))

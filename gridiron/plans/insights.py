@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridiron.functions.scoring import to_points
+from gridiron.functions.scoring import play_units, to_points
 from gridiron.operators import league as lg
 from gridiron.plans.common import PLAYS_CTE_SQL, ROSTERS_CTE_SQL, with_ctes
 from gridiron.sources.feed import read_plays
@@ -47,7 +47,7 @@ def player_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     plays = read_plays(spark, tables_dir)
     per = plays.groupBy("player_id", F.floor(F.unix_seconds("play_ts") / WINDOW_SECONDS).alias("w")).agg(
-        F.sum(F.col("yards") + F.col("touchdown")).alias("units"))
+        F.sum(play_units()).alias("units"))
     scoring = per.where(F.col("units") > 0)
     island = F.col("w") - F.row_number().over(Window.partitionBy("player_id").orderBy("w"))
     runs = scoring.withColumn("island", island).groupBy("player_id", "island").agg(

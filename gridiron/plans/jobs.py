@@ -5,16 +5,24 @@ serving side reads it. Tables replaced as a whole are versioned snapshots
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron.operators import league as lg
-from gridiron.plans import archive, extract, feed, history, league
+from gridiron.plans import archive, extract, feed, history, league, lineup
 from gridiron.plans.history import merge_latest
+from gridiron.session import state_path
 from gridiron.sources import sinks
-from gridiron.sources.documents import write_play_pool
+from gridiron.sources.archive import read_archive
+from gridiron.sources.documents import read_play_pool, write_play_pool
 from gridiron.sources.feed import read_plays
 
+WINNER_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, user_id BIGINT, user_points DOUBLE, batch_id BIGINT"
+HISTORY_SCHEMA = ("seq BIGINT, play_ts TIMESTAMP, player_id STRING, player_name STRING, position STRING, yards INT, "
+                  "touchdown INT, player_points DOUBLE, batch_id BIGINT")
+REJECT_SCHEMA = "seq BIGINT, reason STRING, value STRING, batch_id BIGINT"
 LATEST_PLAY_SCHEMA = ("player_id STRING, seq BIGINT, play_ts TIMESTAMP, player_name STRING, position STRING, "
                       "yards INT, touchdown INT")
 
@@ -31,26 +39,28 @@ def store_rosters(spark: SparkSession, tables_dir: str, root: str) -> int:
     return version
 
 
-def store_league_winners(spark: SparkSession, tables_dir: str, history_root: str, current_root: str) -> None:
-    """Append every window's winner to the winner history and replace the
-    current-winner snapshot with the latest window's winner."""
+def store_league_winners(spark: SparkSession, tables_dir: str, history_root: str, current_root: str,
+                         run: int = 0) -> None:
+    """Log every window's winner in the winner history and replace the
+    current-winner snapshot with the latest window's winner. Logs are kept by
+    ``run``: repeating a run rewrites its own rows and adds none."""
     winners = league.league_winners(spark, tables_dir).persist()
-    sinks.append_rows(winners, history_root)
+    sinks.append_batch(winners, history_root, run)
     if not winners.isEmpty():
         sinks.write_snapshot(lg.current_winner(winners), current_root, _next_version(spark, current_root))
     winners.unpersist()
 
 
-def store_running_points(spark: SparkSession, tables_dir: str, history_root: str) -> None:
+def store_running_points(spark: SparkSession, tables_dir: str, history_root: str, run: int = 0) -> None:
     """Append every play with its running total to the score history log,
     laid out newest first within each file for fast page reads."""
     rows = history.running_points(spark, tables_dir).sortWithinPartitions("player_name", F.desc("play_ts"))
-    sinks.append_rows(rows, history_root)
+    sinks.append_batch(rows, history_root, run)
 
 
-def store_quarantine(spark: SparkSession, tables_dir: str, root: str) -> None:
+def store_quarantine(spark: SparkSession, tables_dir: str, root: str, run: int = 0) -> None:
     """Write every record that is not a play, with its reason, to the quarantine table."""
-    sinks.append_rows(feed.quarantine_bad_messages(spark, tables_dir), root)
+    sinks.append_batch(feed.quarantine_bad_messages(spark, tables_dir), root, run)
 
 
 def store_play_pool(spark: SparkSession, tables_dir: str, path: str) -> None:
@@ -93,3 +103,57 @@ def publish_replay(spark: SparkSession, tables_dir: str, target: str, n: int = 1
                    stamp: str = extract.REPLAY_STAMP, fmt: str = "parquet", **options: str) -> None:
     """Draw ``n`` plays from the pool and publish them as feed messages."""
     sinks.publish_messages(extract.replay_feed(spark, tables_dir, n, seed, stamp), target, fmt, **options)
+
+
+# Each query below runs its storing job and returns the stored rows. ``root`` is
+# where the result is kept; without it, a new folder below the checkpoint root.
+
+def _results(spark: SparkSession, root: str | None) -> str:
+    return root or state_path(spark, "results", uuid.uuid4().hex)
+
+
+def stored_rosters(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The roster table, replaced as a whole."""
+    root = _results(spark, root)
+    store_rosters(spark, tables_dir, root)
+    return sinks.read_snapshot(spark, root)
+
+
+def stored_league_winners(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every window's winner, from the winner history."""
+    root = _results(spark, root)
+    store_league_winners(spark, tables_dir, f"{root}/history", f"{root}/current")
+    return sinks.read_log(spark, f"{root}/history", WINNER_SCHEMA).drop("batch_id")
+
+
+def stored_running_points(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every play with its player's total after it, from the score history."""
+    root = _results(spark, root)
+    store_running_points(spark, tables_dir, root)
+    return sinks.read_log(spark, root, HISTORY_SCHEMA).drop("batch_id")
+
+
+def stored_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Records that are not plays, from the quarantine table."""
+    root = _results(spark, root)
+    store_quarantine(spark, tables_dir, root)
+    return sinks.read_log(spark, root, REJECT_SCHEMA).drop("batch_id")
+
+
+def stored_play_pool(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The play pool, from its CSV file."""
+    root = _results(spark, root)
+    store_play_pool(spark, tables_dir, root)
+    return read_play_pool(spark, root)
+
+
+def stored_archive(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every play with its folder, from the archive."""
+    return read_archive(spark, archive.build_archive(spark, tables_dir, _results(spark, root)))
+
+
+def stored_lineup(spark: SparkSession, tables_dir: str, as_of: str = lineup.AS_OF, root: str | None = None) -> DataFrame:
+    """The greedy lineup at ``as_of``, picked from the archive folders it needs."""
+    root = _results(spark, root)
+    store_lineup(spark, archive.build_archive(spark, tables_dir, f"{root}/archive"), tables_dir, as_of, f"{root}/lineup")
+    return sinks.read_snapshot(spark, f"{root}/lineup").drop("as_of")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from gridiron.functions.scoring import to_points
 from gridiron.operators import lineup as lu
-from gridiron.operators.ranking import materialize
 from gridiron.plans.common import PLAYS_CTE_SQL, with_ctes
+from gridiron.session import stored
 from gridiron.sources.feed import read_plays
 from gridiron.sources.rosters import read_prices
 
@@ -50,13 +50,13 @@ def lookback_candidates(spark: SparkSession, tables_dir: str, as_of: str = AS_OF
 def optimal_lineup(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, budget: int = lu.BUDGET) -> DataFrame:
     """The greedy lineup over the five minutes up to ``as_of``: position,
     player_name, player_points, price, step."""
-    picked = lu.greedy_lineup(lookback_candidates(spark, tables_dir, as_of), budget)
+    picked = lu.greedy_lineup(stored(lookback_candidates(spark, tables_dir, as_of)), budget)
     return picked.select("position", "player_name", to_points("units").alias("player_points"), "price", "step")
 
 
 def best_lineup(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, budget: int = lu.BUDGET) -> DataFrame:
     """The highest-scoring affordable lineup among the look-back's top candidates."""
-    best = lu.best_lineup(lookback_candidates(spark, tables_dir, as_of), budget)
+    best = lu.best_lineup(stored(lookback_candidates(spark, tables_dir, as_of)), budget)
     return best.select("position", "player_name", to_points("units").alias("player_points"), "price")
 
 
@@ -77,11 +77,11 @@ def top_candidates_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _greedy_units(spark: SparkSession, tables_dir: str, budget: int = lu.BUDGET) -> DataFrame:
-    return lu.greedy_lineup(window_candidates(spark, tables_dir), budget, by=BY_WINDOW)
+    return lu.greedy_lineup(stored(window_candidates(spark, tables_dir)), budget, by=BY_WINDOW)
 
 
 def _best_units(spark: SparkSession, tables_dir: str, budget: int = lu.BUDGET) -> DataFrame:
-    return lu.best_lineup(window_candidates(spark, tables_dir), budget, by=BY_WINDOW)
+    return lu.best_lineup(stored(window_candidates(spark, tables_dir)), budget, by=BY_WINDOW)
 
 
 def greedy_lineups_by_window(spark: SparkSession, tables_dir: str, budget: int = lu.BUDGET) -> DataFrame:
@@ -99,7 +99,7 @@ def best_lineups_by_window(spark: SparkSession, tables_dir: str, budget: int = l
 
 def lineup_gap_by_window(spark: SparkSession, tables_dir: str, budget: int = lu.BUDGET) -> DataFrame:
     """Best against greedy lineup per window: points, costs and the gap."""
-    cands = materialize(window_candidates(spark, tables_dir))
+    cands = stored(window_candidates(spark, tables_dir))
     best = lu.best_lineup(cands, budget, by=BY_WINDOW).groupBy("window_start").agg(
         F.sum("units").alias("b_units"), F.sum("price").alias("best_cost"))
     greedy = lu.greedy_lineup(cands, budget, by=BY_WINDOW).groupBy("window_start").agg(
@@ -119,7 +119,7 @@ def lineup_player_frequency(spark: SparkSession, tables_dir: str, budget: int =
 
 def affordable_lineup_counts(spark: SparkSession, tables_dir: str, budget: int = lu.BUDGET) -> DataFrame:
     """Per window with candidates at all four positions: combinations and affordable combinations."""
-    return lu.affordable_counts(window_candidates(spark, tables_dir), budget, by=BY_WINDOW)
+    return lu.affordable_counts(stored(window_candidates(spark, tables_dir)), budget, by=BY_WINDOW)
 
 
 def unpriced_players(spark: SparkSession, tables_dir: str) -> DataFrame:

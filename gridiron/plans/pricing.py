@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridiron.functions.scoring import to_points
 from gridiron.operators import lineup as lu
-from gridiron.operators.ranking import materialize
+from gridiron.session import stored
 from gridiron.sources.feed import read_plays
 from gridiron.sources.rosters import read_prices
 
@@ -34,8 +34,9 @@ def reprice(plays: DataFrame, prices: DataFrame, as_of, lookback_seconds: int =
     per_name = scores.groupBy("player_name").agg(
         F.max(F.struct("plays", "units", "position")).alias("b"))
     form = per_name.select("player_name", F.col("b.position").alias("position"), F.col("b.units").alias("units"))
-    rank = F.percent_rank().over(Window.partitionBy("position").orderBy("units"))
-    earned = materialize(form.withColumn(
+    # Counted from the top, so that the best player, even an only one, earns the highest salary.
+    rank = 1 - F.percent_rank().over(Window.partitionBy("position").orderBy(F.desc("units")))
+    earned = stored(form.withColumn(
         "earned_price", F.round(F.lit(min_price) + rank * F.lit(max_price - min_price)).cast("long")))
     joined = prices.join(earned, "player_name", "full_outer")
     priced_positions = prices.join(earned, "player_name").select("position").distinct()

@@ -54,23 +54,19 @@ def build_session(master: str | None = None, app_name: str = "gridiron",
     return prepare(builder.getOrCreate())
 
 
-_PRIVATE_ROOTS: dict[str, str] = {}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir`` when it is set. Only when it
-    is unset (a local run) is a fresh private folder created, once per
-    application, and used as the context's checkpoint folder.
+    That is ``spark.checkpoint.dir``, or else the folder set with
+    ``setCheckpointDir``. Without either, a local run gets a fresh private
+    folder, once per application; a cluster's executors could not see one.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = _PRIVATE_ROOTS.get(sc.applicationId)
-        if root is None:
-            root = tempfile.mkdtemp(prefix="gridiron-state-")
-            _PRIVATE_ROOTS[sc.applicationId] = root
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="gridiron-state-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
@@ -92,32 +88,23 @@ def state_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), *parts)
 
 
-def delete_made(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job made below the checkpoint root in this run."""
+def _file_system(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers on every executor.
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    files, hadoop_path = _file_system(spark, path)
+    return files.exists(hadoop_path)
 
-    Jobs that run Python on executors (grouped state functions) need it when
-    the package is not installed there. The package is zipped once per
-    application on the driver and added with ``addPyFile``, which copies it
-    to every executor.
-    """
-    import zipfile
 
-    sc = spark.sparkContext
-    if getattr(sc, "_gridiron_shipped", False):
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="gridiron-pyfiles-"), "gridiron.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for folder, _dirs, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
-    sc._gridiron_shipped = True
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder."""
+    files, hadoop_path = _file_system(spark, path)
+    return [status.getPath().getName() for status in files.listStatus(hadoop_path)]
+
+
+def delete_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made below the checkpoint root in this run."""
+    files, hadoop_path = _file_system(spark, path)
+    files.delete(hadoop_path, True)

@@ -20,7 +20,9 @@ SCHEDULE_SCHEMA = (
 )
 POOL_SCHEMA = "player_name STRING, player_id STRING, position STRING, yards INT, touchdown INT"
 # CSV options matching a common writer's quoting: quote with ", double an embedded quote.
-POOL_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+# Names keep their outer spaces and may hold line breaks.
+POOL_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_games(spark: SparkSession, tables_dir: str) -> DataFrame:

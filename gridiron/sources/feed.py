@@ -16,24 +16,13 @@ from gridiron.functions.messages import PLAY_COLUMNS, decoded_fields, parse_mess
 from gridiron.sources.tables import read_table
 
 
-def spread_records(feed: DataFrame, key: str = "msg_seq") -> DataFrame:
-    """Hash-partition the records on ``key`` when the scan gave fewer splits
-    than the cluster runs tasks at once.
-
-    A feed stored in few large row groups is read by few tasks, while
-    decoding the JSON is the costly step. Partitioning on the record number
-    lets the later per-record deduplication reuse this partitioning instead
-    of adding a shuffle. A feed already split into enough parts is left as is.
-    """
-    parallelism = feed.sparkSession.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() >= parallelism:
-        return feed
-    return feed.repartition(parallelism, key)
-
-
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw feed records, copies included."""
-    return spread_records(read_table(spark, tables_dir, "play_feed"))
+    """Raw feed records, copies included, hash-partitioned on the record number.
+
+    Dropping copies needs this shuffle in any case. Done first, it also spreads
+    the costly decoding evenly, however the feed is cut into files.
+    """
+    return read_table(spark, tables_dir, "play_feed").repartition("msg_seq")
 
 
 def decode_feed(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

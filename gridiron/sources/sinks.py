@@ -4,8 +4,8 @@
   ``batch_id=N`` with dynamic overwrite, so a retried batch rewrites its own
   partition and adds nothing.
 * A snapshot is replaced as a whole by writing a new ``version=N`` folder;
-  readers take the highest version, so a reader never sees it empty or half
-  written, and a snapshot is never overwritten while a plan reads it.
+  readers take the highest finished version, so a reader never sees it empty or
+  half written, and a snapshot is never overwritten while a plan reads it.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridiron.session import delete_made, folder_exists, folder_names
+
 
 def append_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write ``df`` as the log partition of ``batch_id`` (idempotent per batch)."""
@@ -20,38 +22,28 @@ def append_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").format(fmt).save(root))
 
 
-def append_rows(df: DataFrame, root: str, fmt: str = "parquet") -> None:
-    """Append rows to a table (batch jobs)."""
-    df.write.mode("append").format(fmt).save(root)
-
-
-def replace_table(df: DataFrame, root: str, fmt: str = "parquet") -> None:
-    """Replace a table written by a batch job as a whole."""
-    df.write.mode("overwrite").format(fmt).save(root)
-
+def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
+    """Finished versions under a snapshot root (folders ``version=N`` that Spark marked as complete)."""
+    if not folder_exists(spark, root):
+        return []
+    names = [name for name in folder_names(spark, root) if name.startswith("version=")]
+    return sorted(int(name.split("=", 1)[1]) for name in names if folder_exists(spark, f"{root}/{name}/_SUCCESS"))
 
-def _fs(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
+_written: dict[str, list[int]] = {}
 
-def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions present under a snapshot root (folder names ``version=N``)."""
-    fs, path = _fs(spark, root)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
 
+def write_snapshot(df: DataFrame, root: str, version: int, fmt: str = "parquet", keep: int = 3) -> None:
+    """Publish ``df`` as snapshot ``version`` (a retry of the same version rewrites it).
 
-def write_snapshot(df: DataFrame, root: str, version: int, fmt: str = "parquet") -> None:
-    """Publish ``df`` as snapshot ``version`` (a retry of the same version rewrites it)."""
+    Of the versions that this process wrote, the newest ``keep`` stay, so a
+    reader that has just opened the one before can finish; older ones go.
+    """
     df.write.mode("overwrite").format(fmt).save(f"{root}/version={version:012d}")
+    own = sorted({*_written.get(root, []), version})
+    for old in own[:-keep]:
+        delete_made(df.sparkSession, f"{root}/version={old:012d}")
+    _written[root] = own[-keep:]
 
 
 def read_snapshot(spark: SparkSession, root: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame:

@@ -2,7 +2,7 @@ import json
 import os
 
 from gridiron.operators import extract as ex
-from gridiron.sources.documents import read_game_files, read_play_pool, read_schedule_files, write_play_pool
+from gridiron.sources.documents import POOL_SCHEMA, read_game_files, read_play_pool, read_schedule_files, write_play_pool
 
 # A made-up game document: each statistic has distinct yards that identify it.
 GAME = {"game_id": "g1", "periods": [
@@ -75,3 +75,9 @@ def test_first_week_ids(spark, scratch):
     assert got == [(1, "g1"), (1, "g2")]
     listed = sorted(tuple(r) for r in ex.listed_games(schedules).collect())
     assert listed == [(1, "g1"), (1, "g2"), (1, "g3")]
+
+
+def test_pool_file_keeps_spaces_and_line_breaks(spark, scratch):
+    rows = [(" Ab ", "1", "QB", 3, 0), ("two\nlines", "2", "RB", -1, 1), ('say "x", y', "3", "TE", 0, 0)]
+    write_play_pool(spark.createDataFrame(rows, POOL_SCHEMA), f"{scratch}/pool")
+    assert sorted(map(tuple, read_play_pool(spark, f"{scratch}/pool").collect())) == sorted(rows)

@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from gridiron.plans import extract, history, jobs, league
+from gridiron.plans import archive, extract, feed, history, jobs, league, lineup
 from gridiron.plans.pricing import reprice
 from gridiron.sources import sinks
 from gridiron.sources.documents import read_play_pool
@@ -54,3 +54,17 @@ def test_reprice_stays_in_range_and_follows_form(spark, data_root):
             assert r["new_price"] == r["old_price"]
         elif r["old_price"] is not None:
             assert min(r["old_price"], r["earned_price"]) <= r["new_price"] <= max(r["old_price"], r["earned_price"])
+
+
+def test_stored_results_equal_their_queries(spark, data_root, scratch):
+    tables = os.path.join(data_root, "odd")
+    pairs = [(jobs.stored_league_winners, league.league_winners), (jobs.stored_running_points, history.running_points),
+             (jobs.stored_quarantine, feed.quarantine_bad_messages), (jobs.stored_play_pool, extract.extract_play_pool),
+             (jobs.stored_rosters, league.load_rosters), (jobs.stored_lineup, lineup.optimal_lineup),
+             (jobs.stored_archive, archive.archive_plays)]
+    for store, query in pairs:
+        root = os.path.join(scratch, store.__name__)
+        store(spark, tables, root=root)
+        kept, wanted = store(spark, tables, root=root), query(spark, tables)  # a second run adds nothing
+        assert sorted(kept.columns) == sorted(wanted.columns)
+        assert sorted(map(str, kept.select(wanted.columns).collect())) == sorted(map(str, wanted.collect()))

@@ -84,3 +84,9 @@ def test_encode_then_decode_round_trip(spark, name, pid, yards, td, second):
     got = back[0]
     assert (got["player_id"], got["player_name"], got["yards"], got["touchdown"]) == (pid, name, yards, td)
     assert got["play_ts"] == plays.first()["play_ts"]
+
+
+def test_value_must_be_one_object_and_nothing_else(spark):
+    good = message("2016-09-11_17:00:05", "p1", "A}{ b", "QB", 2147483647, 1)
+    faulty = [f"{good} {good}", f"{good},{good}", f"{good}}}", f"{good}]}}", good.replace('"', "'")]
+    assert reasons(spark, [good, f" {good}\n", *faulty]) == [None, None] + ["unparsed"] * 5

@@ -1,9 +1,12 @@
 """Plan shape checks: pruning and pushdown reach the scan, batch queries run
 without Python on executors."""
 
+import gc
 import os
+import time
 
-from gridiron.plans import league, lineup
+from gridiron.plans import history, league, lineup
+from gridiron.session import checkpoint_root, folder_names, stored
 from gridiron.sources.feed import read_feed
 
 
@@ -24,6 +27,30 @@ def test_batch_queries_stay_in_the_jvm(spark, data_root):
         assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
 
 
-def test_price_join_is_broadcast_after_size_check(spark, data_root):
+def test_small_price_table_is_broadcast(spark, data_root):
     plan = plan_of(lineup.top_candidates_by_window(spark, os.path.join(data_root, "sf0.001")))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_top_k_limits_groups_before_the_shuffle(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    for query in (history.position_leaders, lineup.top_candidates_by_window, league.top_players_per_window):
+        assert "WindowGroupLimit" in plan_of(query(spark, tables))
+
+
+def test_intermediates_are_deleted_once_unused(spark):
+    folder = spark.sparkContext.getCheckpointDir() or checkpoint_root(spark) and spark.sparkContext.getCheckpointDir()
+    kept = stored(spark.range(10))
+    assert kept.count() == 10
+    files = set(folder_names(spark, folder))
+    fresh = stored(spark.range(20))
+    mine = set(folder_names(spark, folder)) - files
+    assert mine and fresh.count() == 20
+    del fresh
+    for _ in range(40):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
+        if not mine & set(folder_names(spark, folder)):
+            return
+    raise AssertionError("intermediate files were left behind")

@@ -43,7 +43,7 @@ def run_in_two_parts(spark, chunks, start, scratch):
 
 
 def feed_chunks(spark, tables_dir, parts=6):
-    rows = [r.asDict() for r in spark.read.parquet(os.path.join(tables_dir, "play_feed.parquet")).collect()]
+    rows = [r.asDict() for r in spark.read.parquet(os.path.join(tables_dir, "play_feed.parquet")).orderBy("msg_seq").collect()]
     size = (len(rows) + parts - 1) // parts
     return [rows[i * size:(i + 1) * size] for i in range(parts)]
 
@@ -66,7 +66,7 @@ def test_worked_example_league_and_scores(spark, scratch):
     emitted, seen = [], set()
     for i, chunk in enumerate(chunks):
         write_chunk(incoming, i, chunk)
-        q = jobs.start_league(read_feed_stream(spark, incoming), rosters, os.path.join(league_dir, "winners"),
+        q = jobs.start_league(read_feed_stream(spark, incoming), lambda: rosters, os.path.join(league_dir, "winners"),
                               os.path.join(league_dir, "current"), os.path.join(league_dir, "cp"))
         q.awaitTermination()
         winners = sinks.read_log(spark, os.path.join(league_dir, "winners"), jobs.WINNER_SCHEMA + ", batch_id BIGINT")
@@ -82,7 +82,7 @@ def test_worked_example_league_and_scores(spark, scratch):
     os.makedirs(incoming)
     for i, chunk in enumerate(chunks):
         write_chunk(incoming, i, chunk)
-        q = jobs.start_running_points(read_feed_stream(spark, incoming), os.path.join(scores_dir, "history"),
+        q = jobs.start_running_points(read_feed_stream(spark, incoming), os.path.join(scores_dir, "history"), os.path.join(scores_dir, "totals"),
                                       os.path.join(scores_dir, "cp"))
         q.awaitTermination()
     hist = spark.read.parquet(os.path.join(scores_dir, "history")).orderBy("seq").collect()
@@ -114,7 +114,7 @@ def test_dedupe_and_quarantine_equal_batch(spark, data_root, scratch, small_chun
 def test_scores_and_totals_equal_batch(spark, data_root, scratch, small_chunks):
     tables = os.path.join(data_root, "sf0.001")
     hist_out = os.path.join(scratch, "history")
-    run_in_two_parts(spark, small_chunks, lambda s, cp: jobs.start_running_points(s, hist_out, cp),
+    run_in_two_parts(spark, small_chunks, lambda s, cp: jobs.start_running_points(s, hist_out, os.path.join(scratch, "sums"), cp),
                      os.path.join(scratch, "a"))
     hist = spark.read.parquet(hist_out)
     assert hist.count() == read_plays(spark, tables).count()
@@ -136,7 +136,7 @@ def test_league_stream_equals_batch_outside_exceptions(spark, data_root, scratch
     tables = os.path.join(data_root, "sf0.001")
     rosters = read_rosters(spark, tables)
     out, snap = os.path.join(scratch, "winners"), os.path.join(scratch, "current")
-    run_in_two_parts(spark, small_chunks, lambda s, cp: jobs.start_league(s, rosters, out, snap, cp), scratch)
+    run_in_two_parts(spark, small_chunks, lambda s, cp: jobs.start_league(s, lambda: rosters, out, snap, cp), scratch)
     streamed = {r["window_start"]: (r["user_id"], r["user_points"]) for r in spark.read.parquet(out).collect()}
     batch = {r["window_start"]: (r["user_id"], r["user_points"])
              for r in lg.league_winners(read_plays(spark, tables), rosters).collect()}
@@ -162,9 +162,58 @@ def test_league_with_quarantine(spark, data_root, scratch, small_chunks):
     rosters = read_rosters(spark, tables)
     out = {k: os.path.join(scratch, k) for k in ("winners", "current", "plays", "bad")}
     run_in_two_parts(spark, small_chunks, lambda s, cp: jobs.start_league_with_quarantine(
-        s, rosters, out["winners"], out["current"], out["plays"], out["bad"], cp), scratch)
+        s, lambda: rosters, out["winners"], out["current"], out["plays"], out["bad"], cp), scratch)
     for q in spark.streams.active:
         q.awaitTermination()
     rejects = sorted((r["seq"], r["reason"]) for r in spark.read.parquet(out["bad"]).collect())
     assert rejects == sorted((r["seq"], r["reason"]) for r in feed_plans.quarantine_bad_messages(spark, tables).collect())
     assert spark.read.parquet(out["winners"]).count() > 0
+
+
+def test_records_of_all_partitions_survive(spark, scratch):
+    """Each partition of a log counts its records from 0."""
+    rows = [{"msg_seq": offset, "feed_partition": partition, "routing_key": b"RB", "ingest_ts": utc("2016-09-11 17:05:00"),
+             "value": message("2016-09-11_17:00:05", f"p{partition}", f"Name {offset}", "RB", 1, 0)}
+            for partition in range(4) for offset in range(5)]
+    out = os.path.join(scratch, "records")
+    run_in_two_parts(spark, [rows, rows[:7]], lambda s, cp: jobs.start_dedupe_feed(s, out, cp), scratch)
+    assert spark.read.parquet(out).count() == 20
+
+
+def test_league_reads_rosters_afresh(spark, scratch):
+    table = os.path.join(scratch, "rosters")
+    sinks.write_snapshot(spark.createDataFrame([(1, "Ann"), (2, "Bob")], "user_id BIGINT, player_name STRING"), table, 0)
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    seen = []
+    for i in range(3):
+        time = f"2016-09-11_17:0{i}:05"
+        write_chunk(incoming, i, [{"msg_seq": 2 * i + k, "feed_partition": 0, "routing_key": b"RB", "ingest_ts": utc("2016-09-11 17:05:00"),
+                                   "value": message(time, name, name, "RB", yards, 0)} for k, (name, yards) in enumerate((("Ann", 9), ("Bob", 1)))])
+        query = jobs.start_league(read_feed_stream(spark, incoming), lambda: sinks.read_snapshot(spark, table),
+                                  os.path.join(scratch, "winners"), os.path.join(scratch, "current"), os.path.join(scratch, "cp"))
+        query.awaitTermination()
+        current = sinks.read_snapshot(spark, os.path.join(scratch, "current"), jobs.SNAPSHOT_SCHEMA).collect()
+        seen.append([r["user_id"] for r in current])
+        if i == 1:  # the picks are swapped between two batches
+            sinks.write_snapshot(spark.createDataFrame([(2, "Ann"), (1, "Bob")], "user_id BIGINT, player_name STRING"), table, 1)
+    assert seen == [[], [1], [2]]
+
+
+def test_unfinished_snapshot_stays_hidden(spark, scratch):
+    root = os.path.join(scratch, "table")
+    for version in range(6):
+        sinks.write_snapshot(spark.range(version + 1), root, version, keep=2)
+    assert sinks.snapshot_versions(spark, root) == [4, 5]
+    os.makedirs(os.path.join(root, "version=000000000006"))  # being written
+    assert sinks.read_snapshot(spark, root).count() == 6
+
+
+def test_late_monitor_counts_what_the_league_drops(spark, data_root, scratch):
+    chunks = feed_chunks(spark, os.path.join(data_root, "odd"))
+    plays, counted, points = (os.path.join(scratch, name) for name in ("plays", "counted", "points"))
+    run_in_two_parts(spark, chunks, lambda s, cp: jobs.start_late_play_monitor(s, plays, counted, cp), os.path.join(scratch, "a"))
+    late = jobs.late_plays(spark.read.parquet(plays), spark.read.parquet(counted))
+    closed = spark.read.parquet(counted).agg(F.max("window_end")).first()[0]
+    arrived = spark.read.parquet(plays).where(F.window("play_ts", "30 seconds")["end"] <= F.lit(closed)).count()
+    assert late.agg(F.sum("late_plays")).first()[0] == arrived - spark.read.parquet(counted).agg(F.sum("counted")).first()[0] > 0
