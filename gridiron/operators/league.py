@@ -35,6 +35,20 @@ def windowed_player_units(plays: DataFrame, duration: str = LEAGUE_WINDOW, slide
                     F.col("window.end").alias("window_end"), key, "units"))
 
 
+def sliding_player_units(plays: DataFrame, step_seconds: int, steps: int) -> DataFrame:
+    """Units per name over windows of ``steps`` steps that advance by one step.
+
+    Plays are summed per step first, so only those sums are copied into every
+    window that covers them.
+    """
+    per_step = windowed_player_units(plays, f"{step_seconds} seconds").select(
+        "player_name", "units", F.col("window_start").alias("_step"), F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("_back"))
+    start = F.timestamp_seconds(F.unix_seconds("_step") - F.col("_back") * F.lit(step_seconds))
+    end = F.timestamp_seconds(F.unix_seconds("window_start") + F.lit(step_seconds * steps))
+    return (per_step.groupBy(start.alias("window_start"), "player_name").agg(F.sum("units").alias("units"))
+            .select("window_start", end.alias("window_end"), "player_name", "units"))
+
+
 def user_units(player_units: DataFrame, rosters: DataFrame, by: Sequence[str] = WINDOW_COLS) -> DataFrame:
     """Sum each user's rostered names' units within each ``by`` group.
 

@@ -9,17 +9,18 @@ from gridiron.plans.common import PLAYS_CTE_SQL, with_ctes
 from gridiron.session import stored
 from gridiron.sources.feed import read_plays
 
-# HyperLogLog++ relative standard deviation for distinct players.
-DISTINCT_RSD = 0.01
+# Log2 of the buckets of a distinct-count sketch: a standard error of about 0.8 %.
+# Sketches of few values stay small, whatever this is.
+DISTINCT_LOG_BUCKETS = 14
 # percentile_approx accuracy: rank error at most plays / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_players_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct player ids per 30-second window (HyperLogLog++)."""
+    """Estimated distinct player ids per 30-second window (HyperLogLog sketches)."""
     plays = read_plays(spark, tables_dir)
     per = plays.groupBy(F.window("play_ts", "30 seconds").start.alias("window_start")).agg(
-        F.approx_count_distinct("player_id", DISTINCT_RSD).alias("n"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("player_id", DISTINCT_LOG_BUCKETS)).alias("n"))
     return per.select("window_start", F.col("n").cast("double").alias("players_estimate"))
 
 

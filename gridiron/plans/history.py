@@ -96,15 +96,17 @@ def player_history_page(spark: SparkSession, tables_dir: str, player_name: str |
 
     By default the name with the most plays (ties to the smallest name).
     """
-    ran = running_points(spark, tables_dir)
-    keep = ("seq", "player_name", "position", "yards", "touchdown", "player_points")
-    view = hs.last_per_key(ran, ["player_id", "play_ts"], ["seq"], keep)
+    plays = stored(read_plays(spark, tables_dir))
     if player_name is None:
-        counts = ran.groupBy("player_name").agg(F.count(F.lit(1)).alias("plays"))
-        chosen = counts.agg(F.min(F.struct((-F.col("plays")).alias("neg"), "player_name")).alias("c"))
-        rows = view.join(F.broadcast(chosen.select(F.col("c.player_name").alias("player_name"))), "player_name")
-    else:
-        rows = view.where(F.col("player_name") == F.lit(player_name))
+        counts = plays.groupBy("player_name").agg(F.count(F.lit(1)).alias("plays"))
+        most = counts.agg(F.min(F.struct((-F.col("plays")).alias("neg"), "player_name")).alias("c")).first()["c"]
+        player_name = most["player_name"] if most else None
+    named = F.col("player_name") == F.lit(player_name)
+    # Totals are summed only for the ids that carry the name.
+    own = plays.join(plays.where(named).select("player_id").distinct(), "player_id", "left_semi")
+    ran = hs.running_units(own).select(*HISTORY_COLUMNS, to_points("units").alias("player_points"))
+    keep = ("seq", "player_name", "position", "yards", "touchdown", "player_points")
+    rows = hs.last_per_key(ran, ["player_id", "play_ts"], ["seq"], keep).where(named)
     page = hs.newest_rows(rows, [F.desc("play_ts"), F.asc("player_id")], n)
     return page.select("rank", "player_id", "player_name", "position", "player_points", "yards", "touchdown",
                        F.col("play_ts").alias("time"))

@@ -111,8 +111,10 @@ def test_dedupe_and_quarantine_equal_batch(spark, data_root, scratch, small_chun
     assert rejects == sorted((r["seq"], r["reason"]) for r in feed_plans.quarantine_bad_messages(spark, tables).collect())
 
 
-def test_scores_and_totals_equal_batch(spark, data_root, scratch, small_chunks):
-    tables = os.path.join(data_root, "sf0.001")
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_scores_and_totals_equal_batch(spark, data_root, scratch, name):
+    tables = os.path.join(data_root, name)
+    small_chunks = feed_chunks(spark, tables)
     hist_out = os.path.join(scratch, "history")
     run_in_two_parts(spark, small_chunks, lambda s, cp: jobs.start_running_points(s, hist_out, os.path.join(scratch, "sums"), cp),
                      os.path.join(scratch, "a"))
@@ -132,8 +134,10 @@ def test_scores_and_totals_equal_batch(spark, data_root, scratch, small_chunks):
     assert got == want
 
 
-def test_league_stream_equals_batch_outside_exceptions(spark, data_root, scratch, small_chunks):
-    tables = os.path.join(data_root, "sf0.001")
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_league_stream_equals_batch_outside_exceptions(spark, data_root, scratch, name):
+    tables = os.path.join(data_root, name)
+    small_chunks = feed_chunks(spark, tables)
     rosters = read_rosters(spark, tables)
     out, snap = os.path.join(scratch, "winners"), os.path.join(scratch, "current")
     run_in_two_parts(spark, small_chunks, lambda s, cp: jobs.start_league(s, lambda: rosters, out, snap, cp), scratch)
