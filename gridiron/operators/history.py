@@ -59,11 +59,6 @@ def running_units(plays: DataFrame, as_written: bool = False, opening: DataFrame
             .drop("_opening"))
 
 
-def drop_untimed(plays: DataFrame) -> DataFrame:
-    """Plays without a usable time take no part in time-based operators."""
-    return plays.where(F.col("play_ts").isNotNull())
-
-
 def last_per_key(df: DataFrame, key: Sequence[str], version: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version`` (last write wins).
 

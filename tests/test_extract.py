@@ -2,7 +2,8 @@ import json
 import os
 
 from gridiron.operators import extract as ex
-from gridiron.sources.documents import POOL_SCHEMA, read_game_files, read_play_pool, read_schedule_files, write_play_pool
+from gridiron.sources.documents import (POOL_SCHEMA, read_game_files, read_json_lines, read_play_pool, read_schedule_files,
+                                        write_play_pool)
 
 # A made-up game document: each statistic has distinct yards that identify it.
 GAME = {"game_id": "g1", "periods": [
@@ -81,3 +82,10 @@ def test_pool_file_keeps_spaces_and_line_breaks(spark, scratch):
     rows = [(" Ab ", "1", "QB", 3, 0), ("two\nlines", "2", "RB", -1, 1), ('say "x", y', "3", "TE", 0, 0)]
     write_play_pool(spark.createDataFrame(rows, POOL_SCHEMA), f"{scratch}/pool")
     assert sorted(map(tuple, read_play_pool(spark, f"{scratch}/pool").collect())) == sorted(rows)
+
+
+def test_json_lines_are_read_by_schema(spark, scratch):
+    with open(f"{scratch}/prices.json", "w") as file:
+        file.write('{"price": 50, "player_name": "Zo\\u00eb", "other": 1}\n{"player_name": "Ann"}\n')
+    rows = read_json_lines(spark, f"{scratch}/prices.json", "player_name STRING, price BIGINT").collect()
+    assert sorted(map(tuple, rows)) == [("Ann", None), ("Zoë", 50)]
