@@ -10,9 +10,9 @@ question, or of question and answer.
 An item's answer is its ``answer`` column where there is one; otherwise its last
 line, if it has several lines.
 
-Defined results: null or empty texts and items match nothing, nor do rows without an id. Repeated items are
-reported under each of their ids, repeated documents once per row. Extra columns
-are ignored.
+Defined results: null or empty texts and items match nothing, nor do rows without
+an id. Repeated items are reported under each of their ids, repeated documents
+once per row. Extra columns are ignored.
 """
 
 from __future__ import annotations

@@ -12,8 +12,9 @@ A token is a run of characters other than space, tab and line breaks.
 
 Defined results: a null or empty text has no tokens and is taken 0 times. Null
 is a source of its own. Repeated rows are documents of their own with equal
-shares of the stream. An empty table gives an empty mix. All steps are DataFrame
-expressions and depend on the values and the seed alone.
+shares of the stream. An empty table gives an empty mix. Input columns named like
+a result are replaced. All steps are DataFrame expressions and depend on the
+values and the seed alone.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ TOKEN_GAP = "[ \\t-\\r]+"
 # A token with the white space before it; white space at the very end stays with the last token.
 TOKEN_WITH_GAP = "[ \\t-\\r]*[^ \\t-\\r]+(?:[ \\t-\\r]+$)?"
 PERMUTATION_ROUNDS = 24
+RESULTS = ("size", "start", "block", "shard", "slot", "from_token", "tokens", "piece_text")
 
 
 def token_count(text: Column) -> Column:
@@ -115,7 +117,7 @@ def mix_sources(documents: DataFrame, block_tokens: int = 1024, blocks_per_shard
     * ``placed``: every document with its ``size``; (source, start) tells apart those that have tokens.
     * ``sources``: source, source_size, target, and how many blocks it has and fills.
     """
-    placed, sizes = place_documents(documents)
+    placed, sizes = place_documents(documents.drop(*RESULTS))
     sources = stored(
         source_targets(sizes, cycle, most)
                .withColumn("blocks", F.ceil(F.col("source_size") / F.lit(block_tokens)))

@@ -1,13 +1,13 @@
 """Reproducible global shuffle into shards by a keyed permutation of row numbers.
 
-Rows are numbered 0..n-1 in the order of a hash of their values. A four-round Feistel
-network permutes the numbers, walking along its cycle while a result falls
-outside 0..n-1. The permuted number alone gives shard and slot, so the place of
+Rows are numbered 0..n-1 in the order of a hash of their values. A four-round
+Feistel network permutes the numbers, walking along its cycle while a result
+falls outside 0..n-1. The permuted number alone gives shard and slot, so the place of
 any row can be computed, and the order reversed, without looking at the others.
 
 Defined results: the order covers all columns given, so only rows equal in all
-of them can swap places, which changes nothing. Nulls
-are values like any other. An empty table stays empty. Further columns pass through.
+of them can swap places, which changes nothing. Nulls are values like any other.
+An empty table stays empty. Further columns pass through.
 """
 
 from __future__ import annotations
