@@ -140,6 +140,13 @@ def stored_quarantine(spark: SparkSession, tables_dir: str, root: str | None = N
     return sinks.read_log(spark, root, REJECT_SCHEMA).drop("batch_id")
 
 
+def stored_latest_plays(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The latest play per player, from the table that later plays were merged into."""
+    root = _results(spark, root)
+    store_latest_plays(spark, tables_dir, root)
+    return sinks.read_snapshot(spark, root)
+
+
 def stored_play_pool(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The play pool, from its CSV file."""
     root = _results(spark, root)

@@ -61,7 +61,8 @@ def test_stored_results_equal_their_queries(spark, data_root, scratch):
     pairs = [(jobs.stored_league_winners, league.league_winners), (jobs.stored_running_points, history.running_points),
              (jobs.stored_quarantine, feed.quarantine_bad_messages), (jobs.stored_play_pool, extract.extract_play_pool),
              (jobs.stored_rosters, league.load_rosters), (jobs.stored_lineup, lineup.optimal_lineup),
-             (jobs.stored_archive, archive.archive_plays)]
+             (jobs.stored_archive, archive.archive_plays),
+             (jobs.stored_latest_plays, history.merge_latest_plays)]
     for store, query in pairs:
         root = os.path.join(scratch, store.__name__)
         store(spark, tables, root=root)
