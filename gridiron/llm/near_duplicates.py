@@ -6,7 +6,8 @@
    registers are as likely as the sets are similar.
 2. Documents with equal sets become one node. Nodes that agree on a band of
    registers are linked to the band's smallest node; a joint maximum-likelihood
-   estimate from both register lists drops links of chance.
+   estimate from both register lists drops links of chance. Nodes that are not
+   close to that one go on to be compared with others of their band.
 3. Within each group so linked, all full sets are compared in blocks. A group
    larger than a block is first compared with one block of its own members, then
    what that leaves outside the group's largest component with all members. Only
@@ -109,11 +110,11 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, LARGEST).astype(np.uint16)
 
 
-def band_keys(sketches: np.ndarray) -> np.ndarray:
+def band_keys(sketches: np.ndarray, band_rows: int = BAND_ROWS) -> np.ndarray:
     """One 64-bit key per band of registers, for rows of registers."""
-    bands = sketches.reshape(len(sketches), BANDS, BAND_ROWS).astype(np.uint64)
-    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2])
-    for row in range(BAND_ROWS):
+    bands = sketches.reshape(len(sketches), -1, band_rows).astype(np.uint64)
+    keys = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2])
+    for row in range(band_rows):
         keys = scramble(keys * np.uint64(65599) + bands[:, :, row] + np.uint64(1))
     return keys.astype(np.int64)
 
@@ -248,26 +249,48 @@ def keep_first(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
     return rest.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(rest.where("doc_id is null"))
 
 
-def candidate_groups(nodes: DataFrame, least: float = 0.45) -> DataFrame:
-    """Groups (node, group) of nodes that agree on a band and may be similar."""
+def candidate_groups(nodes: DataFrame, least: float = 0.45, close: float = 0.65, band_rows: int = BAND_ROWS) -> DataFrame:
+    """Groups (node, group) of nodes that agree on a band and may be similar.
+
+    Each band has leaders, first one, then twice as many in every round. A node
+    is linked to the leaders that it resembles by ``least`` and leaves the band
+    once it is ``close`` to one. The distance 1 - similarity obeys the triangle
+    inequality: whatever is 0.8 like that node resembles the same leader by
+    ``least``, so both end in one group even where others share their band.
+    """
 
     @F.pandas_udf("array<long>")
     def bands(sketches: pd.Series) -> pd.Series:
         rows = np.frombuffer(b"".join(sketches), dtype=np.uint16).reshape(len(sketches), -1)
-        return pd.Series(list(band_keys(rows)))
+        return pd.Series(list(band_keys(rows, band_rows)))
 
     @F.pandas_udf("double")
     def similarity(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
         left, right = (np.frombuffer(b"".join(s), dtype=np.uint16).reshape(len(s), -1) for s in (a, b))
         return pd.Series(joint_similarity(left, right, size_a.to_numpy(float), size_b.to_numpy(float)))
 
-    banded = nodes.select("node", F.explode(bands("sketch")).alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    links = banded.join(shared.select("band", "low"), "band").where("node <> low").select("node", "low").distinct()
-    right = nodes.select(F.col("node").alias("low"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
-    likely = (links.join(nodes.select("node", "size", "sketch"), "node").join(right, "low")
-              .where(similarity("sketch", "sketch_b", "size", "size_b") >= least))
-    return components(likely.select(F.col("node").alias("a"), F.col("low").alias("b"))).withColumnRenamed("root", "group")
+    left = nodes.select("node", "size", "sketch")
+    right = nodes.select(F.col("node").alias("leader"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
+    rows = nodes.select("node", F.explode(bands("sketch")).alias("band"))
+    leaders = (rows.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+               .where("leader < last").drop("last"))
+    pairs = stored(rows.join(leaders, "band").where("node <> leader"))
+    likely, lanes = [], 1
+    while not pairs.isEmpty():
+        scores = stored(pairs.select("node", "leader").distinct().join(left, "node").join(right, "leader")
+                        .select("node", "leader", similarity("sketch", "sketch_b", "size", "size_b").alias("alike")))
+        likely.append(scores.where(F.col("alike") >= least))
+        apart = (pairs.join(scores, ["node", "leader"]).groupBy("band", "node").agg(F.max("alike").alias("alike"))
+                 .where(F.col("alike") < close))
+        rows = stored(apart.join(leaders.withColumnRenamed("leader", "node"), ["band", "node"], "left_anti").select("node", "band"))
+        lanes *= 2
+        lane = F.pmod(F.xxhash64("node"), F.lit(lanes))
+        leaders = stored(rows.groupBy("band", lane.alias("lane")).agg(F.min("node").alias("leader")).drop("lane"))
+        pairs = stored(rows.join(leaders, "band").where("node <> leader"))
+    links = nodes.sparkSession.createDataFrame([], "a long, b long")
+    for found in likely:
+        links = links.unionAll(found.select("node", "leader"))
+    return components(links).withColumnRenamed("root", "group")
 
 
 def confirmed_links(documents: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:

@@ -58,6 +58,21 @@ def test_register_estimate_follows_similarity():
     assert abs(estimate - 0.8) < 0.12
 
 
+def test_others_in_a_band_do_not_keep_similar_sets_apart(spark):
+    import numpy as np
+
+    # Three bands of 64 registers, made up: all agree on the first, and only the last two nodes on most others.
+    pick = np.random.default_rng(4)
+    sketches = [pick.integers(100, 60_000, 192).astype(np.uint16) for _ in range(5)]
+    sketches.append(sketches[-1].copy())
+    sketches[-1][[70, 140]] += 1
+    for sketch in sketches:
+        sketch[:64] = 7
+    nodes = spark.createDataFrame([(i, 1000, s.tobytes()) for i, s in enumerate(sketches)], "node long, size long, sketch binary")
+    found = near_duplicates.candidate_groups(nodes, band_rows=64).collect()
+    assert sorted(map(tuple, found)) == [(4, 4), (5, 4)]
+
+
 def test_licenses_count_every_place(spark):
     texts = [None, "", "MIT License, mit\nlicense", "permit license", "the GNU General Public License", "a" * 50_000 + " mit license",
              "Permission is hereby granted, free of charge, to any old person obtaining a copy of this software and "
