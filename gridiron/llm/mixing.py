@@ -157,14 +157,27 @@ def join_blocks(placed: DataFrame, slots: DataFrame, block_tokens: int) -> DataF
     """Join the documents' shares of every block to the slots that use it."""
     length = F.lit(block_tokens)
     first, last = F.floor(F.col("start") / length), F.floor((F.col("start") + F.col("size") - 1) / length)
-    shares = placed.where("size > 0").withColumn("_block", F.explode(F.sequence(first, last)))
-    begin = F.greatest(F.lit(0), F.col("_block") * length - F.col("start"))
-    end = F.least(F.col("size"), (F.col("_block") + 1) * length - F.col("start"))
-    shares = shares.withColumn("from_token", begin).withColumn("tokens", end - begin)
+
+    def begin(block: Column) -> Column:
+        return F.greatest(F.lit(0), block * length - F.col("start"))
+
+    def end(block: Column) -> Column:
+        return F.least(F.col("size"), (block + 1) * length - F.col("start"))
+
+    def cut(words: Column) -> Column:
+        return F.transform(F.sequence(first, last), lambda block: F.array_join(F.slice(
+            words, (begin(block) + 1).cast("int"), (end(block) - begin(block)).cast("int")), ""))
+
+    # A text is taken apart once, as the one element of an array, and each share carries its own piece
+    # alone: a long text has many shares.
+    words = F.array(F.regexp_extract_all("text", F.lit(TOKEN_WITH_GAP), F.lit(0)))
+    filled = placed.where("size > 0").withColumn("_pieces", F.transform(words, cut)[0])
+    shares = (filled.select("*", F.posexplode(F.sequence(first, last)).alias("_at", "_block"))
+              .withColumn("piece_text", F.get("_pieces", F.col("_at"))).drop("_pieces", "_at"))
+    shares = (shares.withColumn("from_token", begin(F.col("_block")))
+              .withColumn("tokens", end(F.col("_block")) - F.col("from_token")))
     # Slots grow with the corpus, but Spark sees only the few rows they are made from; without the
     # hint it would broadcast them.
     used = slots.withColumnRenamed("source", "_source").hint("merge")
     joined = shares.join(used, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("block")))
-    words = F.regexp_extract_all("text", F.lit(TOKEN_WITH_GAP), F.lit(0))
-    cut = F.array_join(F.slice(words, (F.col("from_token") + 1).cast("int"), F.col("tokens").cast("int")), "")
-    return joined.withColumn("piece_text", cut).drop("_source", "_block")
+    return joined.drop("_source", "_block")
