@@ -252,7 +252,7 @@ def keep_first(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def candidate_groups(nodes: DataFrame, least: float = 0.45, close: float = 0.65, band_rows: int = BAND_ROWS) -> DataFrame:
     """Groups (node, group) of nodes that agree on a band and may be similar.
 
-    Each band has leaders, first one, then twice as many in every round. A node
+    Each band has leaders, first one, then eight times as many in every round. A node
     is linked to the leaders that it resembles by ``least`` and leaves the band
     once it is ``close`` to one. The distance 1 - similarity obeys the triangle
     inequality: whatever is 0.8 like that node resembles the same leader by
@@ -283,9 +283,9 @@ def candidate_groups(nodes: DataFrame, least: float = 0.45, close: float = 0.65,
         apart = (pairs.join(scores, ["node", "leader"]).groupBy("band", "node").agg(F.max("alike").alias("alike"))
                  .where(F.col("alike") < close))
         rows = stored(apart.join(leaders.withColumnRenamed("leader", "node"), ["band", "node"], "left_anti").select("node", "band"))
-        lanes *= 2
+        lanes *= 8
         lane = F.pmod(F.xxhash64("node"), F.lit(lanes))
-        leaders = stored(rows.groupBy("band", lane.alias("lane")).agg(F.min("node").alias("leader")).drop("lane"))
+        leaders = rows.groupBy("band", lane.alias("lane")).agg(F.min("node").alias("leader")).drop("lane")
         pairs = stored(rows.join(leaders, "band").where("node <> leader"))
     links = nodes.sparkSession.createDataFrame([], "a long, b long")
     for found in likely:
