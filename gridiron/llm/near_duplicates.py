@@ -270,19 +270,21 @@ def candidate_groups(nodes: DataFrame, least: float = 0.45, close: float = 0.65,
         return pd.Series(joint_similarity(left, right, size_a.to_numpy(float), size_b.to_numpy(float)))
 
     left = nodes.select("node", "size", "sketch")
-    right = nodes.select(F.col("node").alias("leader"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
     rows = nodes.select("node", F.explode(bands("sketch")).alias("band"))
     leaders = (rows.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                .where("leader < last").drop("last"))
     pairs = stored(rows.join(leaders, "band").where("node <> leader"))
     likely, lanes = [], 1
     while not pairs.isEmpty():
+        right = left.select(F.col("node").alias("leader"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
         scores = stored(pairs.select("node", "leader").distinct().join(left, "node").join(right, "leader")
                         .select("node", "leader", similarity("sketch", "sketch_b", "size", "size_b").alias("alike")))
         likely.append(scores.where(F.col("alike") >= least))
         apart = (pairs.join(scores, ["node", "leader"]).groupBy("band", "node").agg(F.max("alike").alias("alike"))
                  .where(F.col("alike") < close))
         rows = stored(apart.join(leaders.withColumnRenamed("leader", "node"), ["band", "node"], "left_anti").select("node", "band"))
+        if lanes == 1:  # later rounds need the sketches of these few nodes only
+            left = stored(left.join(rows.select("node").distinct(), "node", "left_semi"))
         lanes *= 8
         lane = F.pmod(F.xxhash64("node"), F.lit(lanes))
         leaders = rows.groupBy("band", lane.alias("lane")).agg(F.min("node").alias("leader")).drop("lane")
