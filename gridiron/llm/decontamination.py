@@ -1,11 +1,12 @@
 """Benchmark decontamination by BM25 retrieval and overlap checks.
 
-Test items form an inverted index with BM25 impacts, relative to the score that
-an item gives itself. Every training text is read as overlapping passages, each
-long enough to hold any item of its index whole, and every passage is a query:
-block-max WAND returns all items that score at least ``retrieve``. A retrieved
-item counts as leaked when the passage holds enough of the word triples of its
-question, or of question and answer.
+Test items form an inverted index with BM25 impacts, relative to the least score
+of any passage that counts as a leak of the item. Every training text is read as
+overlapping passages, each long enough to hold any item of its index whole, and
+every passage is a query: block-max WAND returns all items that score at least 1,
+so retrieval leaves out no leak. Passages with fewer of the items' triples than
+any leak has are not searched. A retrieved item counts as leaked when the
+passage holds enough of the word triples of its question, or of question and answer.
 
 An item's answer is its ``answer`` column where there is one; otherwise its last
 line, if it has several lines.
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -37,6 +38,25 @@ def triples(words: Sequence[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
 
 
+def run_keys(terms: np.ndarray, length: int) -> np.ndarray:
+    """A number for each run of ``length`` terms; equal runs have equal numbers."""
+    numbers = terms.astype(np.uint64)
+    keys = np.zeros(max(0, len(terms) - length + 1), np.uint64)
+    for at in range(length):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + numbers[at:at + len(keys)]
+    return keys
+
+
+def accepted_shares(overlap: float) -> tuple[tuple[float, float], ...]:
+    """Shares of question and answer that make a leak: the question alone, or less of both."""
+    return (overlap, 0.0), (overlap * 0.6, overlap * 0.6)
+
+
+def least_count(runs: set, share: float) -> int:
+    """How many of ``runs`` make up ``share`` of them."""
+    return max(1, math.ceil(share * len(runs) - 1e-9))
+
+
 @dataclass
 class Item:
     number: int
@@ -44,10 +64,31 @@ class Item:
     answer: set
     words: list[str]
 
+    def least_score(self, weights: dict[str, float], overlap: float) -> float:
+        """What any passage with a leak of the item scores at least, given the words' ``weights``.
+
+        Each word's weight is split evenly among the triples that hold it. The
+        triples in a passage then never add up to more than their words score.
+        """
+        found = []
+        for shares in accepted_shares(overlap):
+            parts = [(part, share) for part, share in zip((self.question, self.answer), shares) if share]
+            if not all(part for part, _ in parts):
+                continue
+            holders = Counter(word for part, _ in parts for triple in part for word in set(triple))
+            found.append(sum(
+                sum(sorted(sum(weights[word] / holders[word] for word in set(triple)) for triple in part)
+                    [:least_count(part, share)]) for part, share in parts))
+        return min(found)
+
 
 @dataclass
 class ItemIndex:
-    """Inverted index of test items. ``postings`` and ``block_most`` are by term number."""
+    """Inverted index of test items. ``postings`` and ``block_most`` are by term number.
+
+    ``runs`` has, by length in words, the sorted keys of all runs in questions and
+    how many of them a leak holds at least.
+    """
 
     items: list[Item]
     terms: dict[str, int]
@@ -55,9 +96,10 @@ class ItemIndex:
     block_most: np.ndarray
     block_items: int
     passage: int
+    runs: dict[int, tuple[np.ndarray, int]]
 
     @classmethod
-    def build(cls, rows: Sequence[tuple[int, str, str | None]]) -> ItemIndex:
+    def build(cls, rows: Sequence[tuple[int, str, str | None]], overlap: float = 0.8) -> ItemIndex:
         items = []
         for question, answer, number in ((*split_item(text, given), number) for number, text, given in rows):
             if question:
@@ -69,19 +111,38 @@ class ItemIndex:
                 holders[word][at] = holders[word].get(at, 0) + 1
         idf = {w: math.log(1 + (len(items) - len(h) + 0.5) / (len(h) + 0.5)) for w, h in holders.items()}
         norm = [K1 * (1 - B + B * len(i.words) / mean) for i in items]
-        own = [0.0] * len(items)
+        impacts: list[dict[str, float]] = [{} for _ in items]
         for word, held in holders.items():
             for at, count in held.items():
-                own[at] += idf[word] * count * (K1 + 1) / (count + norm[at])
+                impacts[at][word] = idf[word] * count * (K1 + 1) / (count + norm[at])
+        least = [item.least_score(weights, overlap) for item, weights in zip(items, impacts)]
         terms, postings = {}, []
         for word, held in holders.items():
             terms[word] = len(postings)
-            postings.append((list(held), [idf[word] * c * (K1 + 1) / (c + norm[at]) / own[at] for at, c in held.items()]))
+            postings.append((list(held), [impacts[at][word] / least[at] for at in held]))
         block_items = max(4, -(-len(items) // BLOCKS))
         block_most = np.zeros((len(terms), -(-len(items) // block_items)), dtype=np.float32)
         for term, (held, weights) in enumerate(postings):
             np.maximum.at(block_most[term], np.array(held) // block_items, weights)
-        return cls(items, terms, postings, block_most, block_items, 2 * max((len(i.words) for i in items), default=1))
+        runs = {}
+        share = min(question for question, _ in accepted_shares(overlap))
+        for length in {len(run) for item in items for run in item.question}:
+            having = [item.question for item in items if len(next(iter(item.question))) == length]
+            numbers = np.array([[terms[word] for word in run] for run in set().union(*having)])
+            runs[length] = np.unique(run_keys(numbers.ravel(), length)[::length]), min(least_count(question, share) for question in having)
+        return cls(items, terms, postings, block_most, block_items, 2 * max((len(i.words) for i in items), default=1), runs)
+
+    def passages(self, terms: np.ndarray) -> list[int]:
+        """Starts of the passages of a text that hold enough runs of questions for a leak."""
+        step = self.passage // 2
+        starts = np.arange(0, max(1, len(terms) - step), step)
+        enough = np.zeros(len(starts), bool)
+        for length, (known, fewest) in self.runs.items():
+            keys = run_keys(terms, length)
+            held = known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
+            before = np.concatenate([[0], np.cumsum(held)])
+            enough |= before[np.minimum(starts + self.passage, len(keys))] - before[np.minimum(starts, len(keys))] >= fewest
+        return starts[enough].tolist()
 
     def search(self, query: np.ndarray, least: float) -> list[int]:
         """Places of all items that score at least ``least``, by block-max WAND.
@@ -138,28 +199,31 @@ def split_item(text: str, answer: str | None) -> tuple[list[str], list[str]]:
     return (head.lower().split(), tail.lower().split()) if head else (tail.lower().split(), [])
 
 
-def leaked_items(text: str, index: ItemIndex, retrieve: float, overlap: float) -> dict[int, tuple[float, float]]:
-    """Items found in ``text``, with the shares of question and answer present."""
+def leaked_items(text: str, index: ItemIndex, overlap: float) -> dict[int, tuple[float, float]]:
+    """Items found in ``text``, with the shares of question and answer present.
+
+    ``index`` must be built for the same ``overlap``.
+    """
     words = text.lower().split()
     number = index.terms.get
     terms = np.fromiter((number(w, -1) for w in words), np.int64, len(words))
-    width, step = index.passage, max(1, index.passage // 2)
     found: dict[int, tuple[float, float]] = {}
-    for start in range(0, max(1, len(words) - step), step):
-        query = np.unique(terms[start:start + width])
+    for start in index.passages(terms):
+        end = start + index.passage
+        query = np.unique(terms[start:end])
         query = query[query >= 0]
-        hits = index.search(query, retrieve)
-        present = triples(words[start:start + width]) if hits else set()
+        hits = index.search(query, 1 - 1e-6)
+        present = triples(words[start:end]) if hits else set()
         for at in hits:
             item = index.items[at]
             question = len(item.question & present) / len(item.question)
             answer = len(item.answer & present) / len(item.answer) if item.answer else 0.0
-            if question >= overlap or (question >= overlap * 0.6 and answer >= overlap * 0.6):
+            if any(question >= q and answer >= a for q, a in accepted_shares(overlap)):
                 found[item.number] = max(found.get(item.number, (0.0, 0.0)), (question, answer))
     return found
 
 
-def find_leaks(documents: DataFrame, items: DataFrame, retrieve: float = 0.6, overlap: float = 0.8,
+def find_leaks(documents: DataFrame, items: DataFrame, overlap: float = 0.8,
                items_per_index: int = 5_000) -> DataFrame:
     """Leaked test items: one row per document and item.
 
@@ -177,12 +241,12 @@ def find_leaks(documents: DataFrame, items: DataFrame, retrieve: float = 0.6, ov
     results = []
     for part in range(parts):
         rows = [tuple(r)[:3] for r in keyed.where(F.col("_part") == part).orderBy("item_id", "text").collect()]
-        index = sc.broadcast(ItemIndex.build(rows))
+        index = sc.broadcast(ItemIndex.build(rows, overlap))
 
         def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 out = [(doc, item, *shares) for doc, text in zip(batch["doc_id"], batch["text"])
-                       for item, shares in leaked_items(text, index.value, retrieve, overlap).items()]
+                       for item, shares in leaked_items(text, index.value, overlap).items()]
                 yield pd.DataFrame(out, columns=["doc_id", "item_id", "question_overlap", "answer_overlap"])
 
         results.append(texts.mapInPandas(search, "doc_id long, item_id long, question_overlap double, answer_overlap double"))

@@ -96,6 +96,30 @@ def test_leaks_are_found_whole_and_clean_texts_stay(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 8, 9]
 
 
+def test_leaked_question_without_its_long_answer_is_found(spark):
+    question, answer, noise = words(12, 111), words(40, 112), words(300, 113)
+    half = question[:8] + answer[:24]  # enough of both
+    texts = [" ".join(noise[:90] + part + noise[90:]) for part in (question, half, answer, question[:8])]
+    for table in (spark.createDataFrame([(1, " ".join(question) + "\n" + " ".join(answer))], "item_id long, text string"),
+                  spark.createDataFrame([(1, " ".join(question), " ".join(answer))], "item_id long, text string, answer string")):
+        found = decontamination.find_leaks(documents(spark, texts), table)
+        assert sorted(r["doc_id"] for r in found.collect()) == [0, 1]
+
+
+def test_retrieval_leaves_out_no_leak():
+    pick = random.Random(5)
+    items = [(i, " ".join(pick.choices("abcdefgh", k=pick.randint(3, 12))) + "\n" + " ".join(pick.choices("abcdefgh", k=pick.randint(3, 20))), None)
+             for i in range(60)]
+    index = decontamination.ItemIndex.build(items)
+    for _ in range(200):
+        text = " ".join(pick.choices("abcdefgh", k=4) + pick.choice(items)[1].split()[:pick.randint(3, 30)])
+        present = decontamination.triples(text.split())
+        leaked = {item.number for item in index.items
+                  if (q := len(item.question & present) / len(item.question)) >= 0.8
+                  or q >= 0.48 and len(item.answer & present) / len(item.answer) >= 0.48}
+        assert set(decontamination.leaked_items(text, index, 0.8)) == leaked
+
+
 def test_block_max_search_equals_full_scores():
     import numpy as np
 
