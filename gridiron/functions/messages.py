@@ -37,6 +37,7 @@ MISSING_FIELD = "missing_field"
 BAD_YARDS = "bad_yards"
 BAD_TIME = "bad_time"
 REASONS = (UNPARSED, MISSING_FIELD, BAD_YARDS, BAD_TIME)
+BAD_PRICE = "bad_price"
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -124,14 +125,23 @@ def decoded_fields(value: Column | str = "value", parsed: Column | None = None)
 
 
 def decoded_price(line: Column | str = "line") -> dict[str, Column]:
-    """Name and price of a price file's line; both null unless the line is one
-    JSON object with a text name and an integer price."""
+    """Name and price of a price file's line, and the reason why it has none.
+
+    Name and price are null unless the line is one JSON object with a text name
+    and an integer price. The reason is null for such a line, else ``unparsed``,
+    ``missing_field`` or ``bad_price``.
+    """
     line = _col(line)
     parsed = F.from_json(line, f"player_name VARIANT, price VARIANT, {CORRUPT} STRING", JSON_OPTIONS)
     name, price = parsed["player_name"], parsed["price"]
-    valid = is_one_object(line) & parsed[CORRUPT].isNull() & _is_string(name) & _is_integer(price)
-    return {"player_name": F.when(valid, F.try_variant_get(name, "$", "string")),
-            "price": F.when(valid, F.try_variant_get(price, "$", "bigint"))}
+    parses = F.coalesce(is_one_object(line), F.lit(False)) & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    price_present = F.coalesce(F.schema_of_variant(price) != F.lit("VOID"), F.lit(False))
+    reason = (F.when(~parses, F.lit(UNPARSED))
+              .when(~(_is_string(name) & price_present), F.lit(MISSING_FIELD))
+              .when(~_is_integer(price), F.lit(BAD_PRICE)))
+    return {"player_name": F.when(reason.isNull(), F.try_variant_get(name, "$", "string")),
+            "price": F.when(reason.isNull(), F.try_variant_get(price, "$", "bigint")),
+            "reason": reason}
 
 
 def encode_value(play_ts: Column | str = "play_ts", player_id: Column | str = "player_id",

@@ -11,18 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron.operators import league as lg
-from gridiron.plans import archive, extract, feed, history, league, lineup
+from gridiron.plans import archive, extract, feed, history, league, lineup, reports
 from gridiron.plans.history import merge_latest
-from gridiron.session import state_path
+from gridiron.session import state_path, stored
 from gridiron.sources import sinks
 from gridiron.sources.archive import read_archive
 from gridiron.sources.documents import read_play_pool, write_play_pool
 from gridiron.sources.feed import read_plays
+from gridiron.sources.tables import read_table
 
 WINNER_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, user_id BIGINT, user_points DOUBLE, batch_id BIGINT"
 HISTORY_SCHEMA = ("seq BIGINT, play_ts TIMESTAMP, player_id STRING, player_name STRING, position STRING, yards INT, "
                   "touchdown INT, player_points DOUBLE, batch_id BIGINT")
 REJECT_SCHEMA = "seq BIGINT, reason STRING, value STRING, batch_id BIGINT"
+PRICE_SCHEMA = "player_name STRING, price BIGINT, valid_from TIMESTAMP, valid_to TIMESTAMP"
 LATEST_PLAY_SCHEMA = ("player_id STRING, seq BIGINT, play_ts TIMESTAMP, player_name STRING, position STRING, "
                       "yards INT, touchdown INT")
 
@@ -63,6 +65,19 @@ def store_quarantine(spark: SparkSession, tables_dir: str, root: str, run: int =
     sinks.append_batch(feed.quarantine_bad_messages(spark, tables_dir), root, run)
 
 
+def store_price_files(spark: SparkSession, tables_dir: str, history_root: str, current_root: str,
+                      quarantine_root: str, run: int = 0) -> None:
+    """Replace the price history, and the current price table with the latest
+    file's prices; write lines that set no price to the quarantine table.
+    Without any file, the current prices stay."""
+    sinks.append_batch(reports.price_line_rejects(spark, tables_dir), quarantine_root, run)
+    sinks.write_snapshot(reports.load_price_files(spark, tables_dir), history_root, _next_version(spark, history_root))
+    if not read_table(spark, tables_dir, "price_files").where("published_at IS NOT NULL").isEmpty():
+        # Only prices of the latest file have no end yet.
+        latest = sinks.read_snapshot(spark, history_root, PRICE_SCHEMA).where("valid_to IS NULL")
+        sinks.write_snapshot(latest.select("player_name", "price"), current_root, _next_version(spark, current_root))
+
+
 def store_play_pool(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Write the extracted play pool as headed CSV."""
     write_play_pool(extract.extract_play_pool(spark, tables_dir), path)
@@ -100,9 +115,11 @@ def store_latest_plays(spark: SparkSession, tables_dir: str, root: str, cutoff:
 
 
 def publish_replay(spark: SparkSession, tables_dir: str, target: str, n: int = 1000, seed: int = extract.REPLAY_SEED,
-                   stamp: str = extract.REPLAY_STAMP, fmt: str = "parquet", **options: str) -> None:
-    """Draw ``n`` plays from the pool and publish them as feed messages."""
-    sinks.publish_messages(extract.replay_feed(spark, tables_dir, n, seed, stamp), target, fmt, **options)
+                   stamp: str = extract.REPLAY_STAMP, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Draw ``n`` plays from the pool, publish them as feed messages and return these with their draws."""
+    messages = stored(extract.replay_feed(spark, tables_dir, n, seed, stamp))
+    sinks.publish_messages(messages, target, fmt, **options)
+    return messages
 
 
 # Each query below runs its storing job and returns the stored rows. ``root`` is
@@ -140,6 +157,18 @@ def stored_quarantine(spark: SparkSession, tables_dir: str, root: str | None = N
     return sinks.read_log(spark, root, REJECT_SCHEMA).drop("batch_id")
 
 
+def stored_price_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """What each player cost, and from when to when, from the stored price history."""
+    root = _results(spark, root)
+    store_price_files(spark, tables_dir, f"{root}/history", f"{root}/current", f"{root}/quarantine")
+    return sinks.read_snapshot(spark, f"{root}/history", PRICE_SCHEMA)
+
+
+def published_replay(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Plays drawn from the pool, as published to a folder."""
+    return publish_replay(spark, tables_dir, _results(spark, root))
+
+
 def stored_latest_plays(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The latest play per player, from the table that later plays were merged into."""
     root = _results(spark, root)

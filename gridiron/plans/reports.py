@@ -113,6 +113,22 @@ def lineup_backtest(spark: SparkSession, tables_dir: str, budget: int = lu.BUDGE
         to_points("_best").alias("next_best_points"))
 
 
+def price_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the price files that set no price, with the reason and the line itself.
+
+    Besides faulty lines these are lines of no file (``no_file``) and those whose
+    name a later line of the same file lists again (``listed_again``).
+    """
+    lines = read_table(spark, tables_dir, "price_files")
+    fields = decoded_price("line")
+    read = lines.select("line_id", "published_at", "line", fields["player_name"].alias("player_name"), F.coalesce(
+        fields["reason"], F.when(F.col("published_at").isNull(), F.lit("no_file"))).alias("reason"))
+    last = (read.where("reason IS NULL").groupBy("published_at", "player_name").agg(F.max("line_id").alias("line_id"))
+            .select("line_id", F.lit(True).alias("_last")))
+    reason = F.coalesce("reason", F.when(F.col("_last").isNull(), F.lit("listed_again")))
+    return read.join(last, "line_id", "left").select("line_id", reason.alias("reason"), "line").where("reason IS NOT NULL")
+
+
 def load_price_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each player cost, and from when to when, from the published price files."""
     lines = read_table(spark, tables_dir, "price_files")

@@ -1,8 +1,9 @@
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from gridiron.plans import archive, extract, feed, history, jobs, league, lineup
+from gridiron.plans import archive, extract, feed, history, jobs, league, lineup, reports
 from gridiron.plans.pricing import reprice
 from gridiron.sources import sinks
 from gridiron.sources.documents import read_play_pool
@@ -41,6 +42,29 @@ def test_store_jobs(spark, data_root, scratch):
     assert spark.read.parquet(messages).count() == 50
 
 
+def test_price_files_leave_current_prices_and_rejects(spark, scratch):
+    """Made-up price files, some lines deliberately faulty."""
+    early, late = datetime(2026, 11, 1, 5), datetime(2026, 11, 1, 6)
+    rows = [(1, early, '{"player_name": "Ann", "price": 50}'), (2, early, '{"player_name": "Bob", "price": 70}'),
+            (3, late, '{"player_name": "Ann", "price": 55}'), (4, late, '{"player_name": "Ann", "price": 60}'),
+            (5, late, '{"player_na'), (6, late, '{"player_name": "Cy", "price": 7.0}'), (7, late, '{"player_name": "Cy", "price": null}'),
+            (8, late, None), (9, None, '{"player_name": "Dee", "price": 40}'), (10, late, '{"player_name": 3, "price": 40}')]
+    spark.createDataFrame(rows, "line_id BIGINT, published_at TIMESTAMP, line STRING").write.parquet(f"{scratch}/price_files.parquet")
+    for _ in range(2):  # a second run adds nothing
+        periods = jobs.stored_price_files(spark, scratch, root=f"{scratch}/out")
+        assert sorted(map(str, periods.collect())) == sorted(map(str, reports.load_price_files(spark, scratch).collect()))
+        assert [tuple(r) for r in sinks.read_snapshot(spark, f"{scratch}/out/current").collect()] == [("Ann", 60)]
+        rejects = sinks.read_log(spark, f"{scratch}/out/quarantine").select("line_id", "reason").collect()
+        assert sorted(map(tuple, rejects)) == [
+            (3, "listed_again"), (5, "unparsed"), (6, "bad_price"), (7, "missing_field"), (8, "unparsed"), (9, "no_file"), (10, "missing_field")]
+
+
+def test_replay_is_published(spark, small_tables, scratch):
+    drawn = jobs.published_replay(spark, small_tables, root=f"{scratch}/feed")
+    assert sorted(map(tuple, drawn.select("key", "value").collect())) == sorted(map(tuple, spark.read.parquet(f"{scratch}/feed").collect()))
+    assert sorted(map(tuple, drawn.collect())) == sorted(map(tuple, extract.replay_feed(spark, small_tables).collect()))
+
+
 def test_reprice_stays_in_range_and_follows_form(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     priced = reprice(read_plays(spark, tables), read_prices(spark, tables),
