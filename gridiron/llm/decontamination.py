@@ -7,6 +7,7 @@ every passage is a query: block-max WAND returns all items that score at least 1
 so retrieval leaves out no leak. Passages with fewer of the items' triples than
 any leak has are not searched. A retrieved item counts as leaked when the
 passage holds enough of the word triples of its question, or of question and answer.
+A question or answer of one or two words is looked for as a run of that length.
 
 An item's answer is its ``answer`` column where there is one; otherwise its last
 line, if it has several lines.
@@ -35,7 +36,12 @@ BLOCKS = 256
 
 def triples(words: Sequence[str]) -> set[tuple[str, ...]]:
     """Runs of three words; of a shorter text, the text itself."""
-    return {tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+    return runs_of(words, min(3, len(words))) if words else set()
+
+
+def runs_of(words: Sequence[str], length: int) -> set[tuple[str, ...]]:
+    """All runs of ``length`` words."""
+    return {tuple(words[i:i + length]) for i in range(len(words) - length + 1)}
 
 
 def run_keys(terms: np.ndarray, length: int) -> np.ndarray:
@@ -213,7 +219,7 @@ def leaked_items(text: str, index: ItemIndex, overlap: float) -> dict[int, tuple
         query = np.unique(terms[start:end])
         query = query[query >= 0]
         hits = index.search(query, 1 - 1e-6)
-        present = triples(words[start:end]) if hits else set()
+        present = set().union(*(runs_of(words[start:end], length) for length in (1, 2, 3))) if hits else set()
         for at in hits:
             item = index.items[at]
             question = len(item.question & present) / len(item.question)

@@ -106,6 +106,16 @@ def test_leaked_question_without_its_long_answer_is_found(spark):
         assert sorted(r["doc_id"] for r in found.collect()) == [0, 1]
 
 
+def test_short_questions_and_answers_are_found(spark):
+    question, noise = words(20, 121), words(300, 122)
+    items = [(1, " ".join(question), "Paris"), (2, "zugzwang", None), (3, "blue whale", None), (4, "", "Paris")]
+    parts = [question[:14] + ["paris"], question[:14], ["paris"], ["zugzwang"], ["blue", "whale"], ["whale", "blue"]]
+    texts = [" ".join(noise[:90] + part + noise[90:]) for part in parts]
+    table = spark.createDataFrame(items, "item_id long, text string, answer string")
+    found = decontamination.find_leaks(documents(spark, texts), table)
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(0, 1), (3, 2), (4, 3)]
+
+
 def test_retrieval_leaves_out_no_leak():
     pick = random.Random(5)
     items = [(i, " ".join(pick.choices("abcdefgh", k=pick.randint(3, 12))) + "\n" + " ".join(pick.choices("abcdefgh", k=pick.randint(3, 20))), None)
