@@ -12,14 +12,18 @@ A question or answer of one or two words is looked for as a run of that length.
 An item's answer is its ``answer`` column where there is one; otherwise its last
 line, if it has several lines.
 
-Defined results: null or empty texts and items match nothing, nor do rows without
-an id. Repeated items are reported under each of their ids, repeated documents
+Words are compared in lower case and without punctuation.
+
+Defined results: null or empty texts and items match nothing, nor do those of
+punctuation alone or rows without an id. Repeated items are reported under each of their ids, repeated documents
 once per row. Extra columns are ignored.
 """
 
 from __future__ import annotations
 
 import math
+import string
+import unicodedata
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
@@ -32,6 +36,13 @@ from pyspark.sql import functions as F
 
 K1, B = 1.2, 0.75
 BLOCKS = 256
+PUNCTUATION = dict.fromkeys([*map(ord, string.punctuation), *(c for c in range(0x20000) if unicodedata.category(chr(c))[0] == "P")])
+
+
+def words_of(text: str) -> list[str]:
+    """Words in lower case, without punctuation."""
+    words = (word if word.isalnum() else word.translate(PUNCTUATION) for word in text.lower().split())
+    return [word for word in words if word]
 
 
 def triples(words: Sequence[str]) -> set[tuple[str, ...]]:
@@ -200,9 +211,10 @@ def wand(lists: list[list], end: int, least: float) -> list[int]:
 def split_item(text: str, answer: str | None) -> tuple[list[str], list[str]]:
     """Words of question and answer."""
     if answer is not None:
-        return text.lower().split(), answer.lower().split()
+        return words_of(text), words_of(answer)
     head, _, tail = text.strip().rpartition("\n")
-    return (head.lower().split(), tail.lower().split()) if head else (tail.lower().split(), [])
+    question, last = words_of(head), words_of(tail)
+    return (question, last) if question else (last, [])
 
 
 def leaked_items(text: str, index: ItemIndex, overlap: float) -> dict[int, tuple[float, float]]:
@@ -210,7 +222,7 @@ def leaked_items(text: str, index: ItemIndex, overlap: float) -> dict[int, tuple
 
     ``index`` must be built for the same ``overlap``.
     """
-    words = text.lower().split()
+    words = words_of(text)
     number = index.terms.get
     terms = np.fromiter((number(w, -1) for w in words), np.int64, len(words))
     found: dict[int, tuple[float, float]] = {}

@@ -116,6 +116,16 @@ def test_short_questions_and_answers_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(0, 1), (3, 2), (4, 3)]
 
 
+def test_leaks_are_found_without_their_punctuation(spark):
+    plain = words(24, 131)
+    marked = " ".join(w + mark for w, mark in zip(plain, [",", "", ".", "?»", " –", "'"] * 4))
+    noise = " ".join(words(200, 132))
+    for item, text in ((marked, " ".join(plain)), (" ".join(plain), marked), ("---\n" + marked, " ".join(plain))):
+        table = spark.createDataFrame([(1, item), (2, "?! ...")], "item_id long, text string")
+        found = decontamination.find_leaks(documents(spark, [noise + " " + text, noise + " ?! ...", "..."]), table)
+        assert [(r["doc_id"], r["item_id"]) for r in found.collect()] == [(0, 1)]
+
+
 def test_retrieval_leaves_out_no_leak():
     pick = random.Random(5)
     items = [(i, " ".join(pick.choices("abcdefgh", k=pick.randint(3, 12))) + "\n" + " ".join(pick.choices("abcdefgh", k=pick.randint(3, 20))), None)
