@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -25,9 +26,12 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridiron.session import stored
+
 WINDOW_BYTES = 256
 OVERLAP_BYTES = 16
 DICTIONARY_BYTES = 8192
+FEATURES = ["largest", "best_three", "spread", "log_windows"]
 # Both dictionaries end with this primer and every window starts with it. Its
 # match carries the block past the smallest saving that zstandard bothers to
 # write, so one further short match already shows in the compressed length.
@@ -44,13 +48,14 @@ class ToxicityModel:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, toxic_rows: int = 3000,
-                 ordinary_rows: int = 6000, text_chars: int = 4000) -> ToxicityModel:
+                 ordinary_rows: int = 6000) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, toxic) joined to ``documents`` (doc_id, text).
 
-    The fit is small and runs on the caller: it takes at most ``toxic_rows`` and
-    ``ordinary_rows`` labelled documents, chosen by a hash of their id, and the
-    first ``text_chars`` characters of each. One half trains the dictionaries,
-    the other calibrates, weighted back to the true share of toxic labels.
+    The fit takes at most ``toxic_rows`` and ``ordinary_rows`` labelled documents,
+    chosen by a hash of their id, and reads each in full, as the label is for the
+    whole text. One half trains the dictionaries, the other calibrates, weighted
+    back to the true share of toxic labels. Only the words of the dictionaries and
+    the evidence of each text come to the caller.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     totals = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
@@ -59,63 +64,72 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, toxic_rows: int = 3000
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = (known.where("toxic = 1").orderBy(*order).limit(toxic_rows)
               .unionAll(known.where("toxic = 0").orderBy(*order).limit(ordinary_rows)))
-    rows = (documents.select("doc_id", F.substring("text", 1, text_chars).alias("text"))
-            .join(F.broadcast(chosen), "doc_id").where(F.col("text").isNotNull())
-            .select("toxic", "text", F.pmod(F.xxhash64("text"), F.lit(2)).alias("half"))
-            .orderBy("toxic", "half", "text").toPandas())
-    texts = {(t, h): part["text"].tolist() for (t, h), part in rows.groupby(["toxic", "half"])}
-    if not all(texts.get(key) for key in ((1, 0), (0, 0), (1, 1), (0, 1))):
+    texts = stored(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.col("text").isNotNull())
+                   .select(F.col("toxic").cast("int").alias("toxic"), "text", F.pmod(F.xxhash64("text"), F.lit(2)).alias("half")))
+    sizes = {(row["toxic"], row["half"]): row["count"] for row in texts.groupBy("toxic", "half").count().collect()}
+    if len(sizes) < 4:
         return ToxicityModel(b"", b"", ())
-    toxic_words, ordinary_words = class_words(texts[1, 0], texts[0, 0])
-    toxic = train_dictionary(texts[1, 0], toxic_words)
-    ordinary = train_dictionary(texts[0, 0], ordinary_words)
-    features = np.array([evidence(t, toxic, ordinary) for t in texts[1, 1] + texts[0, 1]])
-    n_toxic, n_ordinary = len(texts[1, 1]), len(texts[0, 1])
-    truth = np.repeat([1.0, 0.0], [n_toxic, n_ordinary])
-    weight = np.repeat([totals[1] / n_toxic, totals[0] / n_ordinary], [n_toxic, n_ordinary])
-    return ToxicityModel(toxic, ordinary, fit_logistic(features, truth, weight / weight.mean()))
+    words = class_words(texts.where("half = 0"))
+    toxic, ordinary = dictionary(words[1]), dictionary(words[0])
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(label, *evidence(text, toxic, ordinary)) for label, text in zip(batch["toxic"], batch["text"])]
+            yield pd.DataFrame(rows, columns=["toxic", *FEATURES])
+
+    schema = ", ".join(["toxic int", *(f"{name} double" for name in FEATURES)])
+    found = texts.where("half = 1").select("toxic", "text").mapInPandas(measure, schema).toPandas()
+    found = found.sort_values(["toxic", *FEATURES])  # sums do not depend on the order of the rows
+    truth = found["toxic"].to_numpy(float)
+    weight = np.where(truth == 1, totals[1] / sizes[1, 1], totals[0] / sizes[0, 1])
+    return ToxicityModel(toxic, ordinary, fit_logistic(found[FEATURES].to_numpy(), truth, weight / weight.mean()))
+
+
+def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often each word follows each other word, by label."""
+    for batch in batches:
+        counts: Counter = Counter()
+        for label, text in zip(batch["toxic"], batch["text"]):
+            words = text.lower().split()
+            counts.update(zip(repeat(label), ["", *words], words))
+        yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["toxic", "before", "word", "n"])
 
 
-def class_words(toxic: Iterable[str], ordinary: Iterable[str], deviation: float = 4.0,
-                ratio: float = 3.0) -> tuple[set[str], set[str]]:
-    """Words that lean clearly towards one class.
+def class_words(texts: DataFrame, deviation: float = 4.0, ratio: float = 3.0) -> tuple[list[str], list[str]]:
+    """Words of ``texts`` (toxic, text) that lean clearly to label 0 and to label 1, the most frequent last.
 
     A word counts once per distinct preceding word, so a passage copied through
-    many documents does not make its words look typical of a class.
+    many documents does not make its words look typical of a class. Of each class,
+    the most frequent words that can fill a dictionary are returned.
     """
-
-    def contexts(texts: Iterable[str]) -> tuple[Counter, int]:
-        seen: dict[int, str] = {}
-        for text in texts:
-            words = text.lower().split()
-            for before, word in zip(["", *words], words):
-                seen.setdefault(hash((before, word)), word)
-        return Counter(seen.values()), max(1, len(seen))
-
-    def leaning(own: Counter, n_own: int, other: Counter, n_other: int) -> set[str]:
-        found = set()
-        for word, count in own.items():
-            share, against = count / n_own, other[word] / n_other
-            pooled = (count + other[word]) / (n_own + n_other)
-            spread = math.sqrt(pooled * (1 - pooled) * (1 / n_own + 1 / n_other)) or 1.0
-            if (share - against) / spread > deviation and share > ratio * (other[word] + 0.5) / n_other:
-                found.add(word)
-        return found
-
-    (a, n_a), (b, n_b) = contexts(toxic), contexts(ordinary)
-    return leaning(a, n_a, b, n_b), leaning(b, n_b, a, n_a)
-
-
-def train_dictionary(texts: Iterable[str], words: set[str]) -> bytes:
+    pairs = (texts.select("toxic", "text").mapInPandas(count_words, "toxic int, before string, word string, n long")
+             .groupBy("toxic", "before", "word").agg(F.sum("n").alias("n")))
+    counts = stored(pairs.groupBy("word").agg(*[
+        column for label in (0, 1) for column in (
+            F.count_if(F.col("toxic") == label).alias(f"contexts_{label}"),
+            F.coalesce(F.sum(F.when(F.col("toxic") == label, F.col("n"))), F.lit(0)).alias(f"uses_{label}"))]))
+    sums = counts.agg(F.sum("contexts_0"), F.sum("contexts_1")).first()
+    total = [float(max(1, n or 0)) for n in sums]
+    found = []
+    for own, other in ((0, 1), (1, 0)):
+        count, against = F.col(f"contexts_{own}"), F.col(f"contexts_{other}")
+        pooled = (count + against) / sum(total)
+        spread = F.sqrt(pooled * (1 - pooled) * (1 / total[own] + 1 / total[other]))
+        leans = ((count / total[own] - against / total[other] > deviation * spread)
+                 & (count / total[own] > ratio * (against + 0.5) / total[other]))
+        rows = counts.where(leans).orderBy(F.desc(f"uses_{own}"), F.desc("word")).limit(DICTIONARY_BYTES).select("word").collect()
+        found.append([row["word"] for row in reversed(rows)])
+    return found[0], found[1]
+
+
+def dictionary(words: Iterable[str]) -> bytes:
     """The content of a zstandard dictionary for one class.
 
-    Each text is reduced to the class's own words; the most frequent of them
-    stand last, where matches cost least. Plain content without entropy tables
-    keeps literals at one byte each, so lengths compare across dictionaries.
+    The most frequent of the class's own words stand last, where matches cost
+    least. Plain content without entropy tables keeps literals at one byte each,
+    so lengths compare across dictionaries.
     """
-    counts = Counter(word for text in texts for word in text.lower().split() if word in words)
-    ranked = [word for word, _ in sorted(counts.items(), key=lambda item: (item[1], item[0]))]
-    return (" " + " ".join(ranked) + " ").encode()[-DICTIONARY_BYTES:] + PRIMER
+    return (" " + " ".join(words) + " ").encode("utf-8", "replace")[-DICTIONARY_BYTES:] + PRIMER
 
 
 @lru_cache(maxsize=8)

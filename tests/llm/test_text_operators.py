@@ -216,3 +216,13 @@ def test_toxicity_learns_from_labels(spark):
     assert sum((scores[i] >= 0.5) == bool(t) for i, t in held_out) >= 0.95 * len(held_out)
     assert all(0 <= s <= 1 and not math.isnan(s) for s in scores.values())
     assert toxicity.fit_toxicity(docs, known.where("toxic = 0")).weights == ()
+
+
+def test_toxicity_learns_from_the_end_of_long_texts(spark):
+    insults = ["made-up-slur", "made-up-insult", "made-up-curse"]  # made up for the test
+    labels = [(i, i % 2) for i in range(400)]
+    docs = documents(spark, [" ".join(words(1000, i) + [f"{insults[(i + k) % 3]} {w}" for k, w in enumerate(words(4, -i))] * toxic)
+                             for i, toxic in labels])
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame(labels[:300], "doc_id long, toxic int"))
+    scores = dict(map(tuple, docs.select("doc_id", toxicity.toxicity_score(F.col("text"), model)).collect()))
+    assert sum((scores[i] >= 0.5) == bool(t) for i, t in labels[300:]) >= 95
