@@ -1,6 +1,7 @@
 """Toxicity scores from compression distance.
 
-Two zstandard dictionaries are trained, one on toxic and one on ordinary text.
+Two zstandard dictionaries hold the words that lean clearly to toxic and to
+ordinary text, learnt from labelled texts.
 A text is cut into overlapping windows, every window is compressed with both,
 and the bytes saved by the toxic dictionary over the ordinary one are evidence
 of toxicity. A small logistic model, fitted on labelled texts that the
