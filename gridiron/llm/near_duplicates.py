@@ -5,9 +5,10 @@
    close to 1. Registers of a union are the maxima of the parts', and equal
    registers are as likely as the sets are similar.
 2. Documents with equal sets become one node. Nodes that agree on a band of
-   registers are linked to the band's smallest node; a joint maximum-likelihood
-   estimate from both register lists drops links of chance. Nodes that are not
-   close to that one go on to be compared with others of their band.
+   registers are compared by their registers alone, with a joint likelihood:
+   first all with the band's smallest node, then those not close to it with each
+   other. Only what may be similar enough is linked, so texts that merely share
+   a template never meet again.
 3. Within each group so linked, all full sets are compared in blocks. A group
    larger than a block is first compared with one block of its own members, then
    what that leaves outside the group's largest component with all members. Only
@@ -28,14 +29,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridiron.session import stored
 
 BANDS, BAND_ROWS = 32, 6
 BASE, RATE, LARGEST = 1.001, 20.0, 2**16 - 1
-BLOCK = 512
+BLOCK, BLOCK_SHINGLES = 512, 4_000_000  # full sets compared in one task
+SKETCH_BLOCK = 1024
+LINKS = 2_000_000  # links that one task joins into components
+LEAST = 0.68  # four standard errors below a similarity of 0.8
+CLOSE, FAR = 0.9, 0.55  # what is 0.8 like a node CLOSE to a third is at least FAR like that third
 CHUNK_BYTES = 2_000_000
 
 _BYTES = np.arange(256, dtype=np.uint64)
@@ -119,16 +124,44 @@ def band_keys(sketches: np.ndarray, band_rows: int = BAND_ROWS) -> np.ndarray:
     return keys.astype(np.int64)
 
 
+def _log_likelihood(above: np.ndarray, below: np.ndarray, u: np.ndarray, similarity: np.ndarray | float) -> np.ndarray:
+    """Of so many larger and smaller registers, where ``u`` is the first set's share of both sizes."""
+    chance = lambda x: -np.log1p(-np.clip(x, 1e-9, 1) * (BASE - 1) / BASE) / np.log(BASE)
+    larger, smaller = chance(u - (1 - u) * similarity), chance((1 - u) - u * similarity)
+    equal = len(_MULTIPLY) - above - below
+    return above * np.log(larger) + below * np.log(smaller) + equal * np.log(np.clip(1 - larger - smaller, 1e-9, 1))
+
+
 def joint_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Most likely Jaccard similarity, given which registers are larger, smaller or equal."""
     above, below = (a > b).sum(axis=1)[:, None], (a < b).sum(axis=1)[:, None]
-    equal = a.shape[1] - above - below
-    u = (size_a / (size_a + size_b))[:, None]
     grid = np.linspace(0, 1, 101)[None, :]
-    chance = lambda x: -np.log1p(-np.clip(x, 1e-9, 1) * (BASE - 1) / BASE) / np.log(BASE)
-    larger, smaller = chance(u - (1 - u) * grid), chance((1 - u) - u * grid)
-    likely = above * np.log(larger) + below * np.log(smaller) + equal * np.log(np.clip(1 - larger - smaller, 1e-9, 1))
-    return grid[0, likely.argmax(axis=1)]
+    return grid[0, _log_likelihood(above, below, (size_a / (size_a + size_b))[:, None], grid).argmax(axis=1)]
+
+
+def maybe_alike(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, least: float = LEAST) -> np.ndarray:
+    """Whether the most likely similarity of each row of ``a`` to each of ``b`` is ``least`` or more.
+
+    The likelihood has one peak, so its slope at ``least`` tells on which side that lies.
+    """
+    above, below = np.zeros((2, len(a), len(b)), dtype=np.int16)
+    for left, right in zip(a.T, b.T):
+        above += left[:, None] > right[None, :]
+        below += left[:, None] < right[None, :]
+    u = size_a[:, None] / (size_a[:, None] + size_b[None, :])
+    return _log_likelihood(above, below, u, least + 0.005) >= _log_likelihood(above, below, u, least - 0.005)
+
+
+def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every node of the links (a, b), and the smallest node of its component."""
+    nodes, index = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = index[:len(a)], index[len(a):]
+    root = np.arange(len(nodes))
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return nodes, nodes[root]
 
 
 def block_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -160,11 +193,18 @@ def block_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def components(links: DataFrame) -> DataFrame:
     """Connected components of (a, b): returns (node, root), root the smallest node.
 
-    Alternates large-star and small-star steps until the links form stars.
-    Minima are pre-aggregated, and every step is stored, so neither a node with
-    very many links nor a lost executor holds the loop up.
+    Every partition of up to ``LINKS`` links is contracted to trees of one level on
+    its own. Where there are more partitions, large-star and small-star steps
+    alternate with that until the links form stars. Minima are pre-aggregated, and
+    every step is stored, so neither a node with very many links nor a lost
+    executor holds the loop up.
     """
 
+    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = [batch.to_numpy(np.int64) for batch in batches]
+        nodes, roots = forest(*np.concatenate([np.empty((0, 2), np.int64), *found]).T)
+        yield pd.DataFrame({"a": nodes, "b": roots})[nodes != roots]
+
     def star(edges: DataFrame, large: bool) -> DataFrame:
         if large:
             edges = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -175,9 +215,12 @@ def components(links: DataFrame) -> DataFrame:
             out = out.unionAll(low.select("a", F.col("low").alias("b")))
         return out.where("a <> b").distinct()
 
-    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
+    edges, before = stored(links.where("a <> b").select("a", "b")), None
     while True:
+        tasks = -(-edges.count() // LINKS)
+        edges = stored(edges.coalesce(max(1, tasks)).mapInPandas(contract, "a long, b long"))
+        if tasks <= 1:
+            break
         state = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if state == before:
             break
@@ -187,6 +230,33 @@ def components(links: DataFrame) -> DataFrame:
             .unionAll(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()))
 
 
+def dealt(rows: DataFrame, key: str, block: int, weight: Column | None = None) -> DataFrame:
+    """Deal rows (key, node, outside, ...) to tasks in which each row outside meets all others of its key.
+
+    A key of up to ``block`` rows is one task. Of a larger one, blocks of all rows
+    meet blocks of the rows outside. ``weight`` says for how many rows a large row counts.
+    """
+    weight = F.lit(1) if weight is None else weight
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), F.sum(weight).alias("_all"),
+                                   F.sum(F.when(F.col("outside"), weight)).alias("_outside"))
+    counts = counts.where("_rows > 1 AND _outside > 0").select(
+        key, F.ceil(F.col("_all") / F.lit(block)).alias("_blocks"), F.ceil(F.col("_outside") / F.lit(block)).alias("_parts"))
+
+    def task(number, part, outside):
+        return F.struct(F.xxhash64(key, number, part).alias("task"), outside.alias("outside"))
+
+    def every(count: str):
+        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+    number, part = F.pmod(F.xxhash64("node"), F.col("_blocks")), F.pmod(F.xxhash64("node", F.lit(1)), F.col("_parts"))
+    many = F.concat(F.transform(every("_parts"), lambda p: task(number, p, F.lit(False))),
+                    F.transform(F.filter(every("_blocks"), lambda _: F.col("outside")), lambda b: task(b, part, F.lit(True))))
+    zero = F.lit(0).cast("long")
+    tasks = F.when(F.col("_blocks") == 1, F.array(task(zero, zero, F.col("outside")))).otherwise(many)
+    kept = [c for c in rows.columns if c not in (key, "outside")]
+    return rows.join(counts, key).select(*kept, F.inline(tasks))
+
+
 def compare_blocks(rows: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) within each ``task`` of (task, node, hashes): every row to the first of its component."""
 
@@ -210,53 +280,66 @@ def compare_blocks(rows: DataFrame, percent: int) -> DataFrame:
     return rows.repartition("task").sortWithinPartitions("task").mapInPandas(compare, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of (doc_id, text).
+def row_key() -> Column:
+    """Tells rows apart that share an id but not their text."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
-    ``component_id`` is the smallest doc_id that can be reached over links.
-    """
+
+def grouped_rows(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """(doc_id, row, size, first) for every row: ``first`` is (no_id, doc_id, row) of the first row of its component."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column("text").to_pylist(), width))
             keys = np.array([xxhash.xxh64_intdigest(s.tobytes()) for s in sets], dtype=np.uint64).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()),
+                [batch.column("doc_id"), batch.column("row"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()),
                  pa.array([registers(s).tobytes() if len(s) else None for s in sets], pa.binary())],
-                names=["doc_id", "size", "node", "sketch"])
+                names=["doc_id", "row", "size", "node", "sketch"])
 
-    sketches = stored(documents.select(F.col("doc_id").cast("long"), "text")
-                      .mapInArrow(sketch, "doc_id long, size long, node long, sketch binary"))
+    sketches = stored(documents.select(F.col("doc_id").cast("long"), row_key().alias("row"), "text")
+                      .mapInArrow(sketch, "doc_id long, row long, size long, node long, sketch binary"))
+    own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     nodes = stored(sketches.where("size > 0").groupBy("node")
-                   .agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
+                   .agg(F.min(own).alias("first"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
     groups = candidate_groups(nodes)
-    links = confirmed_links(documents, nodes.select("node", "doc_id").join(groups, "node"), width, percent)
-    joined = components(links)
-    first = (joined.join(nodes.select("node", "doc_id"), "node").groupBy("root").agg(F.min("doc_id").alias("_first")))
-    linked = joined.join(first, "root").select("node", "_first")
-    final = (nodes.select("node", "doc_id").join(linked, "node", "left")
-             .select("node", F.least("doc_id", "_first").alias("_component")))
+    firsts = nodes.select("node", "first")
+    members = nodes.select("node", "size", F.col("first.row").alias("row")).join(groups, "node")
+    joined = components(confirmed_links(documents, members, width, percent))
+    lowest = joined.join(firsts, "node").groupBy("root").agg(F.min("first").alias("lowest"))
+    final = (firsts.join(joined.join(lowest, "root").select("node", "lowest"), "node", "left")
+             .select("node", F.coalesce("lowest", "first").alias("first")))
     return (sketches.join(final, "node", "left")
-            .select("doc_id", F.col("size").alias("n_shingles"),
-                    F.when(F.col("size") > 0, F.col("_component")).otherwise(F.col("doc_id")).alias("component_id")))
+            .select("doc_id", "row", "size", F.when(F.col("size") > 0, F.col("first")).otherwise(own).alias("first")))
+
+
+def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of (doc_id, text).
+
+    ``component_id`` is the smallest doc_id that can be reached over links.
+    """
+    return grouped_rows(documents, width, percent).select(
+        "doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id"))
 
 
 def keep_first(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Documents with the smallest id of their group, once each; those without an id or text stay."""
-    groups = near_duplicates(documents, width, percent)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    rest = documents.join(copies, "doc_id", "left_anti")
-    return rest.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(rest.where("doc_id is null"))
+    """One row of each group of near duplicates, that with the smallest id.
 
+    Groups hold rows, not ids: different texts with one id all stay, and copies
+    without an id leave one. Rows equal in id and text count as one row.
+    """
+    first = grouped_rows(documents, width, percent).where("row = first.row").select(F.col("row").alias("_row"))
+    return documents.withColumn("_row", row_key()).join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
-def candidate_groups(nodes: DataFrame, least: float = 0.45, close: float = 0.65, band_rows: int = BAND_ROWS) -> DataFrame:
+
+def candidate_groups(nodes: DataFrame, band_rows: int = BAND_ROWS) -> DataFrame:
     """Groups (node, group) of nodes that agree on a band and may be similar.
 
-    Each band has leaders, first one, then eight times as many in every round. A node
-    is linked to the leaders that it resembles by ``least`` and leaves the band
-    once it is ``close`` to one. The distance 1 - similarity obeys the triangle
-    inequality: whatever is 0.8 like that node resembles the same leader by
-    ``least``, so both end in one group even where others share their band.
+    All nodes of a band are compared with its smallest node, the leader. Those
+    that are not ``CLOSE`` to it are compared with each other. The distance
+    1 - similarity obeys the triangle inequality: what is similar to a node close
+    to the leader is at least ``FAR`` like the leader, so only such nodes are
+    compared with the nodes close to it.
     """
 
     @F.pandas_udf("array<long>")
@@ -270,46 +353,65 @@ def candidate_groups(nodes: DataFrame, least: float = 0.45, close: float = 0.65,
         return pd.Series(joint_similarity(left, right, size_a.to_numpy(float), size_b.to_numpy(float)))
 
     left = nodes.select("node", "size", "sketch")
+    right = left.select(F.col("node").alias("leader"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
     rows = nodes.select("node", F.explode(bands("sketch")).alias("band"))
     leaders = (rows.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                .where("leader < last").drop("last"))
     pairs = stored(rows.join(leaders, "band").where("node <> leader"))
-    likely, lanes = [], 1
-    while not pairs.isEmpty():
-        right = left.select(F.col("node").alias("leader"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
-        scores = stored(pairs.select("node", "leader").distinct().join(left, "node").join(right, "leader")
-                        .select("node", "leader", similarity("sketch", "sketch_b", "size", "size_b").alias("alike")))
-        likely.append(scores.where(F.col("alike") >= least))
-        apart = (pairs.join(scores, ["node", "leader"]).groupBy("band", "node").agg(F.max("alike").alias("alike"))
-                 .where(F.col("alike") < close))
-        rows = stored(apart.join(leaders.withColumnRenamed("leader", "node"), ["band", "node"], "left_anti").select("node", "band"))
-        if lanes == 1:  # later rounds need the sketches of these few nodes only
-            left = stored(left.join(rows.select("node").distinct(), "node", "left_semi"))
-        lanes *= 8
-        lane = F.pmod(F.xxhash64("node"), F.lit(lanes))
-        leaders = rows.groupBy("band", lane.alias("lane")).agg(F.min("node").alias("leader")).drop("lane")
-        pairs = stored(rows.join(leaders, "band").where("node <> leader"))
-    links = nodes.sparkSession.createDataFrame([], "a long, b long")
-    for found in likely:
-        links = links.unionAll(found.select("node", "leader"))
-    return components(links).withColumnRenamed("root", "group")
+    scores = stored(pairs.select("node", "leader").distinct().join(left, "node").join(right, "leader")
+                    .select("node", "leader", similarity("sketch", "sketch_b", "size", "size_b").alias("alike")))
+    close = F.col("alike") >= CLOSE
+    in_band = pairs.join(scores.where(~close), ["node", "leader"]).select(
+        F.xxhash64("band").alias("key"), "node", F.lit(True).alias("outside"))
+    by_leader = scores.where(F.col("alike") >= FAR).select(F.xxhash64("leader", F.lit(1)).alias("key"), "node", (~close).alias("outside"))
+    # A band's rows are all outside; those of a leader count only if nodes close to it are among them.
+    useful = by_leader.groupBy("key").agg(F.every("outside").alias("_alone")).where("NOT _alone").select("key")
+    tasks = dealt(in_band.unionAll(by_leader.join(useful, "key", "left_semi")), "key", SKETCH_BLOCK)
+    found = compare_sketches(tasks.join(left, "node"))
+    return components(scores.where(F.col("alike") >= LEAST).select(F.col("node").alias("a"), F.col("leader").alias("b"))
+                      .unionAll(found)).withColumnRenamed("root", "group")
+
+
+def compare_sketches(rows: DataFrame) -> DataFrame:
+    """Links (a, b) between nodes of one ``task`` that may be similar: (task, node, outside, size, sketch)."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task, held = None, []
+
+        def links() -> pd.DataFrame:
+            if len(held) < 2:
+                return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+            nodes, outside, size = (np.array(c) for c in list(zip(*held))[:3])
+            sketches = np.frombuffer(b"".join(row[3] for row in held), dtype=np.uint16).reshape(len(held), -1)
+            alike = maybe_alike(sketches[outside], sketches, size[outside].astype(float), size.astype(float))
+            a, b = np.nonzero(alike)
+            node, root = forest(nodes[outside][a], nodes[b])
+            return pd.DataFrame({"a": node, "b": root})[node != root]
+
+        for batch in batches:
+            for key, *row in zip(batch["task"], batch["node"], batch["outside"], batch["size"], batch["sketch"]):
+                if key != task:
+                    yield links()
+                    task, held = key, []
+                held.append(row)
+        yield links()
+
+    return (rows.select("task", "node", "outside", "size", "sketch").repartition("task").sortWithinPartitions("task")
+            .mapInPandas(compare, "a long, b long"))
 
 
 def confirmed_links(documents: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between members (node, doc_id, group) whose full sets are similar enough."""
+    """Links between members (node, row, size, group) whose full sets are similar enough."""
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets(batch["text"], width)]
-            same = np.array([xxhash.xxh64_intdigest(s) for s in sets], dtype=np.uint64).astype(np.int64)
-            yield batch[["node", "group"]].assign(hashes=sets)[same == batch["node"].to_numpy()]
-
-    texts = documents.select(F.col("doc_id").alias("_id"), "text").join(
-        members, F.col("_id").eqNullSafe(F.col("doc_id"))).select("node", "group", "text")
-    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("_members"))
-    blocks = F.ceil(F.col("_members") / F.lit(BLOCK))
-    sets = stored(texts.mapInPandas(full_sets, "node long, group long, hashes binary").join(sizes, "group")
-                  .withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), blocks)).drop("_members"))
+            yield batch[["node", "group", "blocks"]].assign(hashes=[s.tobytes() for s in shingle_sets(batch["text"], width)])
+
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK)), F.ceil(F.sum("size") / F.lit(BLOCK_SHINGLES)))
+    members = members.join(members.groupBy("group").agg(blocks.alias("blocks")), "group").drop("size")
+    texts = documents.select(row_key().alias("row"), "text").join(members, "row").select("node", "group", "blocks", "text")
+    sets = stored(texts.mapInPandas(full_sets, "node long, group long, blocks long, hashes binary")
+                  .withColumn("block", F.pmod(F.xxhash64("node"), "blocks")))
     # Block 0 of a group is compared with each of its blocks.
     tasks = F.when(F.col("block") == 0, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
     links = stored(compare_blocks(
@@ -317,17 +419,10 @@ def confirmed_links(documents: DataFrame, members: DataFrame, width: int, percen
     large = sets.where("blocks > 1")
     if large.isEmpty():
         return links
-    joined = components(links)
-    rooted = large.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = (large.select("group", "node", "blocks", "hashes").join(components(links), "node", "left")
+              .withColumn("root", F.coalesce("root", "node")))
     counts = rooted.groupBy("group", "root").agg(F.count(F.lit(1)).alias("n"))
-    main = counts.groupBy("group").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.sum("n").alias("all"),
-                                       F.max("n").alias("n"))
-    marked = (rooted.join(main, "group").withColumn("outside", F.col("root") != F.col("main"))
-              .withColumn("parts", F.ceil((F.col("all") - F.col("n")) / F.lit(BLOCK))).where("parts > 0"))
-    parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
-    every = marked.select("group", "node", "hashes", "block", F.explode(parts).alias("part"))
-    outside = marked.where("outside").select(
-        "group", "node", "hashes", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
-        F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts")).alias("part"))
-    pairs = every.unionAll(outside).select(F.xxhash64("group", "block", "part").alias("task"), "node", "hashes")
-    return links.unionAll(compare_blocks(pairs, percent))
+    main = counts.groupBy("group").agg(F.max(F.struct("n", "root"))["root"].alias("main"))
+    marked = rooted.join(main, "group").select("group", "node", (F.col("root") != F.col("main")).alias("outside"), "hashes")
+    weight = F.greatest(F.lit(1), F.octet_length("hashes") / F.lit(8 * BLOCK_SHINGLES // BLOCK))
+    return links.unionAll(compare_blocks(dealt(marked, "group", BLOCK, weight), percent))

@@ -48,6 +48,34 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group))
 
 
+def test_copies_are_told_apart_by_row(spark):
+    long = " ".join(words(60, 1))
+    rows = [(1, long), (1, " ".join(words(60, 2))), (None, long + " end"), (None, long + " end"), (2, long.upper()), (3, None), (3, None),
+            (None, " ".join(words(60, 3))), (None, " ".join(words(60, 3)))]
+    docs = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in rows], DOCS)
+    kept = sorted(((r["doc_id"] or 0, r["text"] or "") for r in near_duplicates.keep_first(docs).collect()))
+    assert kept == sorted([(1, long), (1, rows[1][1]), (3, ""), (0, rows[7][1])])
+
+
+def test_texts_from_one_template_form_no_group(spark):
+    """Half-alike texts agree on many bands, yet none of their full sets is sent on."""
+    template = words(300, 5)
+    texts = [" ".join(template + words(150, 100 + i)) for i in range(150)]
+    nodes = []
+    for i, found in enumerate(near_duplicates.shingle_sets(texts, 2)):
+        nodes.append((i, len(found), near_duplicates.registers(found).tobytes()))
+    nodes = spark.createDataFrame(nodes, "node long, size long, sketch binary")
+    assert near_duplicates.candidate_groups(nodes).count() == 0
+
+
+def test_components_of_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LINKS", 5)
+    chain = [(i, i + 1) for i in range(40) if i % 10 != 9] + [(50, 60), (60, 50), (7, 7)]
+    links = spark.createDataFrame(chain, "a long, b long").repartition(8)
+    want = {(i, i - i % 10) for i in range(40)} | {(50, 50), (60, 50)}
+    assert set(map(tuple, near_duplicates.components(links).collect())) == want
+
+
 def test_register_estimate_follows_similarity():
     import numpy as np
 
