@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridiron.llm import chat_repair, decontamination, licenses, main_text, mixing, near_duplicates, sharding, toxicity
-from gridiron.llm import vector_search, warc_index
+from gridiron.llm import chat_repair, decontamination, licenses, main_text, merkle_manifest, mixing, near_duplicates, quality_rules
+from gridiron.llm import sharding, token_alignment, toxicity, vector_search, warc_index
 from gridiron.session import delete_made, state_path, stored
 from gridiron.sources.tables import read_table
 
-TOXIC_FROM = 0.3
+TOXIC_FROM = GOOD_FROM = 0.3
 
 
 def warc_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,3 +103,30 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(documents, labels.where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, checked after every seventh or so had its length changed."""
+    documents = read_table(spark, tables_dir, "documents")
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    tampered = F.when(F.col("n_chars").isNotNull() & (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0),
+                      merkle_manifest.row_digest([F.col(c) + 1 if c == "n_chars" else F.col(c) for c in columns]))
+    leaves = documents.select(F.col("doc_id").alias("id"), F.col("lang").alias("part"),
+                              merkle_manifest.row_digest([F.col(c) for c in columns]).alias("leaf"), tampered.alias("changed"))
+    return merkle_manifest.prove_rows(leaves).withColumnRenamed("id", "doc_id")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learnt from labels outside the held-out fifth."""
+    documents, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = quality_rules.fit_quality(documents, labels.where(~held_out))
+    scored = quality_rules.score_quality(documents.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Byte-level tokens and pieces of every document, aligned; ``tokenizers`` is the folder of both vocabularies."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                        os.path.join(folder, "piece_bpe_32k.model"))

@@ -17,9 +17,10 @@ SCHEMAS = {
 # Names that the operators use themselves.
 EXTRA = ", size int, node string, shard string, score string, rank string, block string, start string, digest string"
 QUERIES = ("warc_captures", "page_main_text", "license_scan", "chat_formatting", "near_duplicate_documents", "source_mix",
-           "benchmark_leaks", "nearest_vectors", "document_shards", "toxicity_scores")
+           "benchmark_leaks", "nearest_vectors", "document_shards", "toxicity_scores", "manifest_proofs", "quality_scores",
+           "aligned_tokens")
 COUNTS = {"warc_captures": 3, "page_main_text": 3, "license_scan": 3, "near_duplicate_documents": 3, "source_mix": 3,
-          "document_shards": 3, "toxicity_scores": 3, "nearest_vectors": 0}
+          "document_shards": 3, "toxicity_scores": 3, "nearest_vectors": 0, "manifest_proofs": 3, "quality_scores": 3, "aligned_tokens": 3}
 
 
 @pytest.fixture(scope="module")
