@@ -128,5 +128,5 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Byte-level tokens and pieces of every document, aligned; ``tokenizers`` is the folder of both vocabularies."""
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    return token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+    return token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"),
                                         os.path.join(folder, "piece_bpe_32k.model"))

@@ -5,11 +5,11 @@
    it, so each worker encodes a word once.
 2. The byte offsets at which tokens of both end are shared ends. Those before
    tokens that start with a space are anchors: they cut the text into windows of
-   about a word. A window's alignment depends on its token ids only, so it is worked
-   out once per pair of id tuples.
-3. Links are pairs of tokens that share bytes. They are counted over the corpus
-   by distinct window, and every text adds up the counts of its own windows. The most
-   frequent windows and links are looked up in every task, the others by a shuffle.
+   about a word, told apart by their token ids alone.
+3. Links are pairs of tokens that share bytes. They are worked out once for each pair
+   of id tuples that forms a window anywhere in the corpus, and counted by how often
+   it does. Every text then adds up the figures of its own windows. The most frequent
+   windows and links are looked up in every task, the others by a shuffle.
 
 Defined results: null and empty texts have no tokens, nor have texts whose tokens
 do not give back the text with a space before it. Special tokens' names in a text
@@ -18,211 +18,200 @@ are plain text. Rows with equal ids are rows of their own.
 
 from __future__ import annotations
 
+import base64
 import hashlib
-import os
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from gridiron.session import delete_made, state_path, stored
 
-CHUNK_CHARS = 2_000_000
-HELD_CHARS = 60_000_000  # of words and windows that a worker remembers
+CHUNK_CHARS = 4_000_000
+HELD_CHARS = 10_000_000  # of words that a worker remembers
 FREQUENT = 200_000  # rows of a table that are sent to every task
 
+# How the byte-level vocabulary splits text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Where white space stands before a space or at the end, words can't be encoded on their own.
-_GAP = re.compile(r"(?:^|\s) |\s$")
+_WHITE = r"[\t-\r \x1c-\x1f\x{85}\p{Z}]"
+_GAP = f"(^|{_WHITE}) |{_WHITE}$"
 
 
-def byte_letters() -> dict[str, int]:
-    """The letters by which a byte-level vocabulary writes bytes: printable Latin-1 stands for itself, others follow from 256."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Indexes start, start + 1, ... of runs of the given lengths, one run after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
-class Aligner:
-    """Both tokenizers, with the words and windows met so far."""
-
-    def __init__(self, byte_file: str, piece_file: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
-        self.bytes_model = Tokenizer.from_file(byte_file)
-        self.bytes_model.encode_special_tokens = True
-        self.pieces_model = SentencePieceProcessor(model_file=piece_file)
-        letters, vocabulary = byte_letters(), self.bytes_model.get_vocab()
-        tokens_a = {i: bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-                    for token, i in vocabulary.items()}
-        self.tokens_a = [tokens_a.get(i, b"") for i in range(max(tokens_a) + 1)]
-        pieces = [self.pieces_model.id_to_piece(i) for i in range(self.pieces_model.get_piece_size())]
-        self.tokens_b = [bytes([int(p[3:5], 16)]) if self.pieces_model.is_byte(i) else p.replace("▁", " ").encode()
-                         for i, p in enumerate(pieces)]
-        self.words_apart = not any(re.search(rb"[^ ] ", t) for t in self.tokens_b)
-        self.lengths_a, self.lengths_b = (np.array([len(t) for t in ts]) for ts in (self.tokens_a, self.tokens_b))
-        self.spaced = np.array([t.startswith(b" ") for t in self.tokens_a])
+def joined(values: pa.Array, bounds: np.ndarray, by: str) -> pa.Array:
+    """Strings joined between ``bounds``, which start with 0."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values), by)
+
+
+class Vocabulary:
+    """The bytes of one tokenizer's tokens, and the ids of every word encoded so far."""
+
+    def __init__(self, tokens: list[bytes], encode):
+        self.tokens, self.encode = tokens, encode
+        self.lengths = np.array([len(token) for token in tokens])
+        self.spaced = np.array([token.startswith(b" ") for token in tokens])
         self.forget()
 
     def forget(self) -> None:
-        self.words: dict[str, tuple[bytes, bytes] | None] = {}
-        self.windows: dict[tuple[bytes, bytes], int] = {}
-        self.groups: list[str] = []
-        self.hashes: list[int] = []
-        self.uses = np.zeros(0, dtype=np.int64)
+        self.ids, self.counts = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
+        self.exact = np.zeros(0, dtype=bool)
+
+    def learn(self, words: list[str]) -> None:
+        found = self.encode(words)
+        data = [(" " + word).encode("utf-8", "replace") for word in words]
+        self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], dtype=np.int32)])
+        self.counts = np.concatenate([self.counts, [len(ids) for ids in found]]).astype(np.int64)
+        self.exact = np.append(self.exact, [b"".join([self.tokens[i] for i in ids]) == want for ids, want in zip(found, data)]).astype(bool)
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """Ids of words, given by their numbers."""
+        return self.ids[ragged((np.cumsum(self.counts) - self.counts)[words], self.counts[words])]
+
+
+class Aligner:
+    """Both tokenizers, with the words met so far."""
+
+    def __init__(self, rank_file: str, piece_file: str):
+        with open(rank_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        plain = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        pieces = SentencePieceProcessor(model_file=piece_file)
+        names = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
+        self.a = Vocabulary(sorted(ranks, key=ranks.get), lambda words: [plain.encode_ordinary(" " + word) for word in words])
+        self.b = Vocabulary([bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode()
+                             for i, name in enumerate(names)], lambda words: pieces.encode(words, num_threads=1))
+        self.words_apart = not any(b" " in token.lstrip(b" ") for token in self.b.tokens)
+        self.decimals = pa.array([str(i) for i in range(max(len(self.a.tokens), len(self.b.tokens)))])
+        self.words: dict[str, int] = {}
         self.held = 0
 
-    def encode(self, texts: Sequence[str]) -> Iterator[tuple[bytes, bytes] | None]:
-        """Ids of both tokenizers as 32-bit numbers, or None where they don't give back the text."""
-        a = self.bytes_model.encode_batch([" " + text for text in texts], add_special_tokens=False)
-        b = self.pieces_model.encode(list(texts), num_threads=1)
-        for text, left, right in zip(texts, a, b):
-            data, ids = (" " + text).encode("utf-8", "replace"), left.ids
-            same = b"".join([self.tokens_a[i] for i in ids]) == data == b"".join([self.tokens_b[i] for i in right])
-            yield (np.array(ids, "<u4").tobytes(), np.array(right, "<u4").tobytes()) if same else None
-
-    def encode_by_word(self, texts: Sequence[str]) -> list[tuple[bytes, bytes] | None]:
-        split = [[text] if not self.words_apart or _GAP.search(text) else text.split(" ") for text in texts]
-        new = list(set().union(*split) - self.words.keys())
-        self.words.update(zip(new, self.encode(new)))
-        self.held += sum(map(len, new))
-        found = []
-        for words in split:
-            parts = [self.words[word] for word in words]
-            found.append(None if None in parts else (b"".join([p[0] for p in parts]), b"".join([p[1] for p in parts])))
-        return found
-
-    def spans(self, a: Sequence[int], b: Sequence[int]) -> Iterator[tuple[int, int, int, int]]:
-        """Smallest runs a[i0:i1] and b[j0:j1] that cover the same bytes."""
-        i = j = i0 = j0 = 0
-        ahead = 0  # bytes of a's run beyond b's
-        while i < len(a) or j < len(b):
-            if ahead <= 0 and i < len(a):
-                ahead, i = ahead + len(self.tokens_a[a[i]]), i + 1
-            else:
-                ahead, j = ahead - len(self.tokens_b[b[j]]), j + 1
-            if ahead == 0:
-                yield i0, i, j0, j
-                i0, j0 = i, j
-
-    def learn(self, key: tuple[bytes, bytes]) -> int:
-        """Number of a new window, whose groups are written as a1,a2|b1;a3|b2."""
-        a, b = (np.frombuffer(ids, "<u4").tolist() for ids in key)
-        groups = ";".join(f"{','.join(map(str, a[i0:i1]))}|{','.join(map(str, b[j0:j1]))}" for i0, i1, j0, j1 in self.spans(a, b))
-        self.windows[key] = len(self.groups)
-        self.groups.append(groups)
-        self.hashes.append(xxhash.xxh64_intdigest(groups) - 2**63)
-        self.held += len(groups)
-        return len(self.groups) - 1
-
-    def links(self, groups: str) -> list[tuple[int, int]]:
-        """Pairs of ids that share bytes in a window."""
-        found = []
-        for group in groups.split(";"):
-            a, b = ([int(i) for i in side.split(",")] for side in group.split("|"))
-            i, j, end_a, end_b = 0, 0, len(self.tokens_a[a[0]]), len(self.tokens_b[b[0]])
-            while True:
-                found.append((a[i], b[j]))
-                if end_a == end_b:
-                    break
-                if end_a < end_b:
-                    i += 1
-                    end_a += len(self.tokens_a[a[i]])
-                else:
-                    j += 1
-                    end_b += len(self.tokens_b[b[j]])
-        return found
-
-    def align(self, texts: Sequence[str | None]) -> dict[str, list | pa.Array]:
-        """Columns with token counts, groups and distinct windows of every text."""
-        encoded = self.encode_by_word([text or "" for text in texts])
-        encoded = [pair if text and pair else (b"", b"") for text, pair in zip(texts, encoded)]
-        held_a, held_b = (b"".join([pair[side] for pair in encoded]) for side in (0, 1))
-        n_a, n_b = (np.array([len(pair[side]) // 4 for pair in encoded]) for side in (0, 1))
-        a, b = np.frombuffer(held_a, "<u4"), np.frombuffer(held_b, "<u4")
-        ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+    def numbered(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of all words, and how many each text has."""
+        if self.held > HELD_CHARS:
+            self.words, self.held = {}, 0
+            self.a.forget()
+            self.b.forget()
+        whole = pc.match_substring_regex(texts, _GAP) if self.words_apart else pa.array([True] * len(texts))
+        split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        distinct = split.flatten().dictionary_encode()
+        known, own = distinct.dictionary.to_pylist(), texts.filter(whole).to_pylist()
+        new = list(dict.fromkeys(word for word in known + own if word not in self.words))
+        if new:
+            self.words.update(zip(new, range(len(self.words), len(self.words) + len(new))))
+            self.held += sum(map(len, new))
+            self.a.learn(new)
+            self.b.learn(new)
+        counts = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+        numbers = np.array([self.words[word] for word in known], dtype=np.int64)[distinct.indices.to_numpy()]
+        numbers[(np.cumsum(counts) - counts)[whole.to_numpy(zero_copy_only=False)]] = [self.words[text] for text in own]
+        return numbers, counts
+
+    def align(self, texts: pa.Array) -> tuple[dict[str, np.ndarray | pa.Array], pa.Table]:
+        """Token counts, groups and distinct windows of every text; and all distinct windows with their uses.
+
+        A window is written as its groups, a1,a2|b1;a3|b2,b3 in ids of both tokenizers.
+        """
+        words, counts = self.numbered(texts.fill_null(""))
+        text = np.repeat(np.arange(len(texts)), counts)
+        exact = np.bincount(text, ~(self.a.exact & self.b.exact)[words], len(texts)) == 0
+        exact &= pc.greater(pc.binary_length(texts.fill_null("")), 0).to_numpy(zero_copy_only=False)
+        words, text = words[exact[text]], text[exact[text]]
+        n_a, n_b = (np.bincount(text, v.counts[words], len(texts)).astype(np.int64) for v in (self.a, self.b))
+        a, b = self.a.of(words), self.b.of(words)
+        ends_a, ends_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
         shared, at_a, at_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        anchor = np.append(self.spaced[a], True)[at_a + 1]  # every text starts with a space
-        numbers, i0, j0 = [], 0, 0
-        for i, j in zip((4 * at_a[anchor] + 4).tolist(), (4 * at_b[anchor] + 4).tolist()):
-            key = held_a[i0:i], held_b[j0:j]
-            number = self.windows.get(key)
-            numbers.append(self.learn(key) if number is None else number)
-            i0, j0 = i, j
+        sides = [joined(self.decimals.take(pa.array(ids)), np.append(0, at + 1), ",") for ids, at in ((a, at_a), (b, at_b))]
+        groups = pc.binary_join_element_wise(*sides, "|")
+        anchors = np.flatnonzero(np.append(self.a.spaced[a], True)[at_a + 1])  # every text starts with a space
+        windows = joined(groups, np.append(0, anchors + 1), ";")
         text_ends = np.append(0, ends_a)[np.cumsum(n_a)]
-        groups = np.diff(np.searchsorted(shared, text_ends, "right"), prepend=0)
-        bounds = np.append(0, np.searchsorted(shared[anchor], text_ends, "right")).tolist()
-        digests = [hashlib.sha256(";".join([self.groups[k] for k in numbers[x:y]]).encode()).hexdigest() if y > x else ""
-                   for x, y in zip(bounds[:-1], bounds[1:])]
-        numbers = np.array(numbers, dtype=np.int64)
-        self.uses = np.pad(self.uses, (0, len(self.groups) - len(self.uses))) + np.bincount(numbers, minlength=len(self.groups))
-        text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        codes, times = np.unique(text * max(1, len(self.groups)) + numbers, return_counts=True)
-        offsets = np.searchsorted(codes, np.arange(len(texts) + 1) * max(1, len(self.groups)))
-        windows = np.array(self.hashes, dtype=np.int64)[codes % max(1, len(self.groups))] if len(codes) else codes
-        held = pa.StructArray.from_arrays([pa.array(windows, pa.int64()), pa.array(times, pa.int32())], ["window", "times"])
-        return {"n_a": n_a, "n_b": n_b, "n_groups": groups, "groups_sha256": digests,
-                "windows": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), held)}
+        bounds = np.append(0, np.searchsorted(shared[anchors], text_ends, "right"))
+        digests = [hashlib.sha256(whole.encode()).hexdigest() if whole else "" for whole in joined(windows, bounds, ";").to_pylist()]
+
+        distinct = windows.dictionary_encode()
+        names = distinct.dictionary
+        keys = np.array([xxhash.xxh64_intdigest(name) for name in names.to_pylist()], dtype=np.uint64).astype(np.int64)
+        numbers = distinct.indices.to_numpy().astype(np.int64)
+        span = max(1, len(names))
+        codes, times = np.unique(np.repeat(np.arange(len(texts)), np.diff(bounds)) * span + numbers, return_counts=True)
+        held = pa.StructArray.from_arrays([pa.array(keys[codes % span], pa.int64()), pa.array(times, pa.int32())], ["window", "times"])
+        offsets = np.searchsorted(codes, np.arange(len(texts) + 1) * span)
+        figures = {"n_a": n_a, "n_b": n_b, "n_groups": np.diff(np.searchsorted(shared, text_ends, "right"), prepend=0),
+                   "groups_sha256": digests, "windows": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), held)}
+        return figures, pa.table({"window": keys, "groups": names, "uses": np.bincount(numbers, minlength=len(names))})
+
+    def links(self, windows: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index of the window, and ids of both tokens, for every pair of tokens that share bytes.
+
+        Every offset at which a token of either side ends belongs to one such pair.
+        """
+        groups = pc.split_pattern(windows, ";")
+        sides = pc.split_pattern(groups.flatten(), "|").flatten()
+        (a, ends_a, bounds), (b, ends_b, _) = (self._side(sides[k::2], v) for k, v in ((0, self.a), (1, self.b)))
+        ends = np.union1d(ends_a, ends_b)
+        last = bounds[np.cumsum(pc.list_value_length(groups).to_numpy(zero_copy_only=False)) - 1]
+        return np.searchsorted(last, ends), a[np.searchsorted(ends_a, ends)], b[np.searchsorted(ends_b, ends)]
+
+    @staticmethod
+    def _side(groups: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, their ends in bytes and the ends of the groups."""
+        split = pc.split_pattern(groups, ",")
+        ids = split.flatten().cast(pa.int32()).to_numpy()
+        ends = np.cumsum(vocabulary.lengths[ids])
+        return ids, ends, ends[np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False)) - 1]
 
 
 @lru_cache(maxsize=1)
-def aligner(byte_file: str, piece_file: str) -> Aligner:
+def aligner(rank_file: str, piece_file: str) -> Aligner:
     """The worker's own, kept from task to task."""
-    return Aligner(byte_file, piece_file)
+    return Aligner(rank_file, piece_file)
 
 
-_TEXTS = "row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, windows array<struct<window: long, times: int>>"
-_WINDOWS = "window long, groups string, uses long"
+_ROWS = ("row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, "
+         "windows array<struct<window: long, times: int>>, window long, groups string, uses long")
+_ARROW = pa.schema([*((name, pa.int64()) for name in ("row", "doc_id", "n_a", "n_b", "n_groups")), ("groups_sha256", pa.string()),
+                    ("windows", pa.list_(pa.struct([("window", pa.int64()), ("times", pa.int32())]))),
+                    ("window", pa.int64()), ("groups", pa.string()), ("uses", pa.int64())])
 
 
-def _arrow_schema() -> pa.Schema:
-    windows = pa.list_(pa.struct([("window", pa.int64()), ("times", pa.int32())]))
-    numbers = [(name, pa.int64()) for name in ("row", "doc_id", "n_a", "n_b", "n_groups")]
-    return pa.schema([*numbers, ("groups_sha256", pa.string()), ("windows", windows),
-                      ("window", pa.int64()), ("groups", pa.string()), ("uses", pa.int64())])
-
-
-def aligned_texts(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+def aligned_texts(documents: DataFrame, rank_file: str, piece_file: str) -> DataFrame:
     """One row per text with its distinct windows, and per task one row for each window with its uses."""
-    schema = _arrow_schema()
 
-    def batch(n: int, **columns) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns and not isinstance(columns[f.name], pa.Array)
-                                           else columns.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
+    def rows(n: int, **columns) -> pa.RecordBatch:
+        arrays = [columns.get(field.name, pa.nulls(n, field.type)) for field in _ARROW]
+        return pa.RecordBatch.from_arrays([held if isinstance(held, pa.Array) else pa.array(held, field.type)
+                                           for held, field in zip(arrays, _ARROW)], schema=_ARROW)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = aligner(byte_file, piece_file)
-
-        def seen() -> pa.RecordBatch:
-            used = np.flatnonzero(model.uses)
-            out = batch(len(used), window=[model.hashes[k] for k in used], groups=[model.groups[k] for k in used], uses=model.uses[used])
-            model.uses = np.zeros(0, dtype=np.int64)
-            return out
-
-        model.uses = np.zeros(0, dtype=np.int64)  # an earlier task of this worker may have ended early
-        for rows in batches:
-            numbers, ids, texts = rows.column("row"), rows.column("doc_id"), rows.column("text").to_pylist()
-            start, size = 0, 0
-            for end, text in enumerate(texts, 1):
-                size += len(text or "")
-                if size >= CHUNK_CHARS or end == len(texts):
-                    if model.held > HELD_CHARS:
-                        yield seen()
-                        model.forget()
-                    yield batch(end - start, row=numbers.slice(start, end - start), doc_id=ids.slice(start, end - start),
-                                **model.align(texts[start:end]))
-                    start, size = end, 0
-        yield seen()
+        model = aligner(rank_file, piece_file)
+        seen = pa.table({"window": pa.array([], pa.int64()), "groups": pa.array([], pa.string()), "uses": pa.array([], pa.int64())})
+        for batch in batches:
+            sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+            cuts = np.append(np.flatnonzero(np.diff(sizes // CHUNK_CHARS)) + 1, batch.num_rows).tolist()
+            for start, end in zip([0, *cuts], cuts):
+                part = batch.slice(start, end - start)
+                figures, windows = model.align(part.column("text"))
+                yield rows(part.num_rows, row=part.column("row"), doc_id=part.column("doc_id"), **figures)
+                seen = (pa.concat_tables([seen, windows]).group_by(["window", "groups"]).aggregate([("uses", "sum")])
+                        .rename_columns({"uses_sum": "uses"}))
+        for batch in seen.select(["window", "groups", "uses"]).to_batches(max_chunksize=100_000):
+            yield rows(batch.num_rows, window=batch.column(0), groups=batch.column(1), uses=batch.column(2))
 
     texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(align, f"{_TEXTS}, {_WINDOWS}")
+    return texts.mapInArrow(align, _ROWS)
 
 
 def looked_up(rows: DataFrame, table: DataFrame, key: Sequence[str], uses: str) -> DataFrame:
@@ -236,7 +225,7 @@ def looked_up(rows: DataFrame, table: DataFrame, key: Sequence[str], uses: str)
     return rows.join(F.broadcast(top), list(key)).unionByName(others.join(table, list(key)))
 
 
-def align_tokens(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+def align_tokens(documents: DataFrame, rank_file: str, piece_file: str) -> DataFrame:
     """Alignment figures for every row of (doc_id, text).
 
     Returns doc_id, n_a, n_b (tokens), n_groups (smallest runs of tokens that cover
@@ -246,20 +235,19 @@ def align_tokens(documents: DataFrame, byte_file: str, piece_file: str) -> DataF
     """
     spark = documents.sparkSession
     path = state_path(spark, "token-alignment", uuid.uuid4().hex)
-    aligned_texts(documents, byte_file, piece_file).write.parquet(f"{path}/texts")
+    aligned_texts(documents, rank_file, piece_file).write.parquet(f"{path}/texts")
     texts = spark.read.parquet(f"{path}/texts")
     windows = texts.where("window IS NOT NULL").groupBy("window", "groups").agg(F.sum("uses").alias("uses"))
 
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = aligner(byte_file, piece_file)
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = aligner(rank_file, piece_file)
         for batch in batches:
-            found = [model.links(groups) for groups in batch["groups"]]
-            pairs = np.array([pair for links in found for pair in links], dtype=np.int32).reshape(-1, 2)
-            times = [len(links) for links in found]
-            yield pd.DataFrame({"window": np.repeat(batch["window"].to_numpy(), times), "uses": np.repeat(batch["uses"].to_numpy(), times),
-                                "a": pairs[:, 0], "b": pairs[:, 1]})
+            if batch.num_rows:
+                window, a, b = model.links(batch.column("groups"))
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(window)) for c in ("window", "uses")), pa.array(a), pa.array(b)],
+                                                 names=["window", "uses", "a", "b"])
 
-    windows.mapInPandas(expand, "window long, uses long, a int, b int").write.parquet(f"{path}/links")
+    windows.mapInArrow(expand, "window long, uses long, a int, b int").write.parquet(f"{path}/links")
     links = spark.read.parquet(f"{path}/links")
     pairs = stored(links.groupBy("a", "b").agg(F.sum("uses").alias("count")))
     best = pairs.groupBy("b").agg(F.max("count").alias("highest"))  # at most one row per piece

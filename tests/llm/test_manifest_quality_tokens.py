@@ -114,7 +114,9 @@ def plain_alignment(texts, folder):
     model_a = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     model_a.encode_special_tokens = True
     model_b = SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
-    letters = token_alignment.byte_letters()
+    # A byte-level vocabulary writes printable Latin-1 as itself and other bytes, in order, from code point 256 on.
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
     aligned = []
     for text in texts:
         a = model_a.encode(" " + text, add_special_tokens=False).ids if text else []
@@ -146,5 +148,5 @@ def test_alignment_equals_plain_comparison(spark, monkeypatch, frequent):
     monkeypatch.setattr(token_alignment, "FREQUENT", frequent)
     folder = os.environ["TOKENIZER_DIR"]
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").repartition(3)
-    found = token_alignment.align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    found = token_alignment.align_tokens(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model"))
     assert sorted(map(tuple, found.collect())) == plain_alignment(TEXTS, folder)
