@@ -235,7 +235,7 @@ def align_tokens(documents: DataFrame, rank_file: str, piece_file: str) -> DataF
     """
     spark = documents.sparkSession
     path = state_path(spark, "token-alignment", uuid.uuid4().hex)
-    aligned_texts(documents, rank_file, piece_file).write.parquet(f"{path}/texts")
+    aligned_texts(documents, rank_file, piece_file).write.parquet(f"{path}/texts", compression="zstd")
     texts = spark.read.parquet(f"{path}/texts")
     windows = texts.where("window IS NOT NULL").groupBy("window", "groups").agg(F.sum("uses").alias("uses"))
 
@@ -247,14 +247,14 @@ def align_tokens(documents: DataFrame, rank_file: str, piece_file: str) -> DataF
                 yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(window)) for c in ("window", "uses")), pa.array(a), pa.array(b)],
                                                  names=["window", "uses", "a", "b"])
 
-    windows.mapInArrow(expand, "window long, uses long, a int, b int").write.parquet(f"{path}/links")
+    windows.mapInArrow(expand, "window long, uses long, a int, b int").write.parquet(f"{path}/links", compression="zstd")
     links = spark.read.parquet(f"{path}/links")
     pairs = stored(links.groupBy("a", "b").agg(F.sum("uses").alias("count")))
     best = pairs.groupBy("b").agg(F.max("count").alias("highest"))  # at most one row per piece
     pairs = stored(pairs.join(best, "b").select("a", "b", "count", (F.col("count") == F.col("highest")).cast("int").alias("best")))
     scores = (looked_up(links, pairs, ["a", "b"], "count").groupBy("window")
               .agg(F.sum("count").alias("count_sum"), F.sum("best").alias("n_best"), F.first("uses").alias("uses")))
-    scores.write.parquet(f"{path}/scores")
+    scores.write.parquet(f"{path}/scores", compression="zstd")
     rows = texts.where("window IS NULL").drop("window", "groups", "uses")
     used = rows.select("row", F.inline("windows"))
     sums = (looked_up(used, spark.read.parquet(f"{path}/scores"), ["window"], "uses").groupBy("row")
