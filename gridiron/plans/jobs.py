@@ -11,19 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron.operators import league as lg
+from gridiron.operators.rosters import roster_periods
 from gridiron.plans import archive, extract, feed, history, league, lineup, reports
 from gridiron.plans.history import merge_latest
-from gridiron.session import state_path, stored
+from gridiron.session import folder_exists, folder_names, state_path, stored
 from gridiron.sources import sinks
 from gridiron.sources.archive import read_archive
-from gridiron.sources.documents import read_play_pool, write_play_pool
+from gridiron.sources.documents import read_json_lines, read_play_pool, write_play_pool
 from gridiron.sources.feed import read_plays
+from gridiron.sources.rosters import clean_rosters
 from gridiron.sources.tables import read_table
 
 WINNER_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, user_id BIGINT, user_points DOUBLE, batch_id BIGINT"
 HISTORY_SCHEMA = ("seq BIGINT, play_ts TIMESTAMP, player_id STRING, player_name STRING, position STRING, yards INT, "
                   "touchdown INT, player_points DOUBLE, batch_id BIGINT")
 REJECT_SCHEMA = "seq BIGINT, reason STRING, value STRING, batch_id BIGINT"
+PERIOD_SCHEMA = "user_id BIGINT, player_name STRING, valid_from TIMESTAMP, valid_to TIMESTAMP"
 PRICE_SCHEMA = "player_name STRING, price BIGINT, valid_from TIMESTAMP, valid_to TIMESTAMP"
 LATEST_PLAY_SCHEMA = ("player_id STRING, seq BIGINT, play_ts TIMESTAMP, player_name STRING, position STRING, "
                       "yards INT, touchdown INT")
@@ -34,6 +37,12 @@ def _next_version(spark: SparkSession, root: str) -> int:
     return (versions[-1] + 1) if versions else 0
 
 
+def next_run(spark: SparkSession, root: str) -> int:
+    """The number that adds a run to the log below ``root`` without replacing an earlier one."""
+    names = folder_names(spark, root) if folder_exists(spark, root) else []
+    return max((int(name.split("=")[1]) + 1 for name in names if name.startswith("batch_id=")), default=0)
+
+
 def store_rosters(spark: SparkSession, tables_dir: str, root: str) -> int:
     """Replace the stored roster table as a whole (duplicate pairs dropped on load)."""
     version = _next_version(spark, root)
@@ -41,8 +50,25 @@ def store_rosters(spark: SparkSession, tables_dir: str, root: str) -> int:
     return version
 
 
+def store_uploaded_rosters(spark: SparkSession, path: str, root: str) -> int:
+    """Replace the stored roster table with the JSON-lines files that users uploaded to ``path``."""
+    uploaded = read_json_lines(spark, path, "user_id BIGINT, player_name STRING")
+    version = _next_version(spark, root)
+    sinks.write_snapshot(clean_rosters(uploaded), root, version)
+    return version
+
+
+def store_changed_rosters(spark: SparkSession, tables_dir: str, rosters_root: str, periods_root: str) -> None:
+    """Apply users' adds and drops: store who had which player from when to when,
+    and replace the roster table with the picks that are still held."""
+    periods = roster_periods(read_table(spark, tables_dir, "rosters"), read_table(spark, tables_dir, "roster_changes"))
+    sinks.write_snapshot(periods, periods_root, _next_version(spark, periods_root))
+    held = sinks.read_snapshot(spark, periods_root, PERIOD_SCHEMA).where("valid_to IS NULL")
+    sinks.write_snapshot(held.select("user_id", "player_name"), rosters_root, _next_version(spark, rosters_root))
+
+
 def store_league_winners(spark: SparkSession, tables_dir: str, history_root: str, current_root: str,
-                         run: int = 0) -> None:
+                         run: int) -> None:
     """Log every window's winner in the winner history and replace the
     current-winner snapshot with the latest window's winner. Logs are kept by
     ``run``: repeating a run rewrites its own rows and adds none."""
@@ -53,20 +79,20 @@ def store_league_winners(spark: SparkSession, tables_dir: str, history_root: str
     winners.unpersist()
 
 
-def store_running_points(spark: SparkSession, tables_dir: str, history_root: str, run: int = 0) -> None:
+def store_running_points(spark: SparkSession, tables_dir: str, history_root: str, run: int) -> None:
     """Append every play with its running total to the score history log,
     laid out newest first within each file for fast page reads."""
     rows = history.running_points(spark, tables_dir).sortWithinPartitions("player_name", F.desc("play_ts"))
     sinks.append_batch(rows, history_root, run)
 
 
-def store_quarantine(spark: SparkSession, tables_dir: str, root: str, run: int = 0) -> None:
+def store_quarantine(spark: SparkSession, tables_dir: str, root: str, run: int) -> None:
     """Write every record that is not a play, with its reason, to the quarantine table."""
     sinks.append_batch(feed.quarantine_bad_messages(spark, tables_dir), root, run)
 
 
 def store_price_files(spark: SparkSession, tables_dir: str, history_root: str, current_root: str,
-                      quarantine_root: str, run: int = 0) -> None:
+                      quarantine_root: str, run: int) -> None:
     """Replace the price history, and the current price table with the latest
     file's prices; write lines that set no price to the quarantine table.
     Without any file, the current prices stay."""
@@ -123,7 +149,8 @@ def publish_replay(spark: SparkSession, tables_dir: str, target: str, n: int = 1
 
 
 # Each query below runs its storing job and returns the stored rows. ``root`` is
-# where the result is kept; without it, a new folder below the checkpoint root.
+# where the result is kept; without it, a new folder below the checkpoint root. Of a
+# log, the rows of this run are returned.
 
 def _results(spark: SparkSession, root: str | None) -> str:
     return root or state_path(spark, "results", uuid.uuid4().hex)
@@ -136,31 +163,42 @@ def stored_rosters(spark: SparkSession, tables_dir: str, root: str | None = None
     return sinks.read_snapshot(spark, root)
 
 
+def stored_roster_periods(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Who had which player from when to when, as stored along with the current rosters."""
+    root = _results(spark, root)
+    store_changed_rosters(spark, tables_dir, f"{root}/rosters", f"{root}/periods")
+    return sinks.read_snapshot(spark, f"{root}/periods", PERIOD_SCHEMA)
+
+
 def stored_league_winners(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Every window's winner, from the winner history."""
     root = _results(spark, root)
-    store_league_winners(spark, tables_dir, f"{root}/history", f"{root}/current")
-    return sinks.read_log(spark, f"{root}/history", WINNER_SCHEMA).drop("batch_id")
+    run = next_run(spark, f"{root}/history")
+    store_league_winners(spark, tables_dir, f"{root}/history", f"{root}/current", run)
+    return sinks.read_log(spark, f"{root}/history", WINNER_SCHEMA).where(F.col("batch_id") == run).drop("batch_id")
 
 
 def stored_running_points(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Every play with its player's total after it, from the score history."""
     root = _results(spark, root)
-    store_running_points(spark, tables_dir, root)
-    return sinks.read_log(spark, root, HISTORY_SCHEMA).drop("batch_id")
+    run = next_run(spark, root)
+    store_running_points(spark, tables_dir, root, run)
+    return sinks.read_log(spark, root, HISTORY_SCHEMA).where(F.col("batch_id") == run).drop("batch_id")
 
 
 def stored_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Records that are not plays, from the quarantine table."""
     root = _results(spark, root)
-    store_quarantine(spark, tables_dir, root)
-    return sinks.read_log(spark, root, REJECT_SCHEMA).drop("batch_id")
+    run = next_run(spark, root)
+    store_quarantine(spark, tables_dir, root, run)
+    return sinks.read_log(spark, root, REJECT_SCHEMA).where(F.col("batch_id") == run).drop("batch_id")
 
 
 def stored_price_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """What each player cost, and from when to when, from the stored price history."""
     root = _results(spark, root)
-    store_price_files(spark, tables_dir, f"{root}/history", f"{root}/current", f"{root}/quarantine")
+    store_price_files(spark, tables_dir, f"{root}/history", f"{root}/current", f"{root}/quarantine",
+                      next_run(spark, f"{root}/quarantine"))
     return sinks.read_snapshot(spark, f"{root}/history", PRICE_SCHEMA)
 
 

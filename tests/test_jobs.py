@@ -1,3 +1,4 @@
+import json
 import os
 from datetime import datetime
 
@@ -19,8 +20,10 @@ def test_store_jobs(spark, data_root, scratch):
     assert sinks.read_snapshot(spark, rosters).count() == league.load_rosters(spark, tables).count()
 
     hist, cur = os.path.join(scratch, "winners"), os.path.join(scratch, "current")
-    jobs.store_league_winners(spark, tables, hist, cur)
-    assert spark.read.parquet(hist).count() == league.league_winners(spark, tables).count()
+    for repeated in (0, 0, None):  # a repeated run replaces itself only
+        jobs.store_league_winners(spark, tables, hist, cur, jobs.next_run(spark, hist) if repeated is None else repeated)
+    counts = {r["batch_id"]: r["count"] for r in spark.read.parquet(hist).groupBy("batch_id").count().collect()}
+    assert counts == dict.fromkeys((0, 1), league.league_winners(spark, tables).count())
     assert sorted(tuple(r) for r in sinks.read_snapshot(spark, cur).collect()) == \
         sorted(tuple(r) for r in league.current_winner(spark, tables).collect())
 
@@ -93,3 +96,28 @@ def test_stored_results_equal_their_queries(spark, data_root, scratch):
         kept, wanted = store(spark, tables, root=root), query(spark, tables)  # a second run adds nothing
         assert sorted(kept.columns) == sorted(wanted.columns)
         assert sorted(map(str, kept.select(wanted.columns).collect())) == sorted(map(str, wanted.collect()))
+
+
+def test_uploaded_rosters_replace_the_table(spark, scratch):
+    """Roster lines made up for the test."""
+    names = ["Ann", "ann", " Ann ", "O\"Hara\\", "Zo\u00eb", "Zoe\u0308", "two\nlines"]
+    lines = [json.dumps({"user_id": i % 2, "player_name": name}) for i, name in enumerate(names)] * 2
+    lines += ['{"user_id": 5}', '{"user_id": 5, "player_name": null}']
+    files = os.path.join(scratch, "files")
+    spark.createDataFrame([(line,) for line in lines], "value string").repartition(3).write.text(files)
+    root = os.path.join(scratch, "rosters")
+    sinks.write_snapshot(spark.createDataFrame([(9, "Gone")], "user_id BIGINT, player_name STRING"), root, 0)
+    jobs.store_uploaded_rosters(spark, files, root)
+    assert sorted(map(tuple, sinks.read_snapshot(spark, root).collect())) == sorted((i % 2, name) for i, name in enumerate(names))
+
+
+def test_changed_rosters_keep_what_is_held(spark, data_root, scratch):
+    tables = os.path.join(data_root, "odd")
+    rosters, periods = os.path.join(scratch, "rosters"), os.path.join(scratch, "periods")
+    jobs.store_changed_rosters(spark, tables, rosters, periods)
+    held = {tuple(r) for r in spark.read.parquet(os.path.join(tables, "rosters.parquet")).select("user_id", "player_name").collect() if r[1] is not None}
+    for r in spark.read.parquet(os.path.join(tables, "roster_changes.parquet")).orderBy("changed_at", "change_id").collect():
+        if r["player_name"] is not None and r["action"] in ("add", "drop"):
+            (held.add if r["action"] == "add" else held.discard)((r["user_id"], r["player_name"]))
+    found = [tuple(r) for r in sinks.read_snapshot(spark, rosters).collect()]
+    assert len(found) == len(held) and set(found) == held
