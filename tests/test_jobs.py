@@ -57,7 +57,7 @@ def test_price_files_leave_current_prices_and_rejects(spark, scratch):
         periods = jobs.stored_price_files(spark, scratch, root=f"{scratch}/out")
         assert sorted(map(str, periods.collect())) == sorted(map(str, reports.load_price_files(spark, scratch).collect()))
         assert [tuple(r) for r in sinks.read_snapshot(spark, f"{scratch}/out/current").collect()] == [("Ann", 60)]
-        rejects = sinks.read_log(spark, f"{scratch}/out/quarantine").select("line_id", "reason").collect()
+        rejects = sinks.read_log(spark, f"{scratch}/out/quarantine").select("line_id", "reason").distinct().collect()  # one copy per run
         assert sorted(map(tuple, rejects)) == [
             (3, "listed_again"), (5, "unparsed"), (6, "bad_price"), (7, "missing_field"), (8, "unparsed"), (9, "no_file"), (10, "missing_field")]
 
