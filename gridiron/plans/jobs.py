@@ -197,8 +197,8 @@ def stored_quarantine(spark: SparkSession, tables_dir: str, root: str | None = N
 def stored_price_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """What each player cost, and from when to when, from the stored price history."""
     root = _results(spark, root)
-    store_price_files(spark, tables_dir, f"{root}/history", f"{root}/current", f"{root}/quarantine",
-                      next_run(spark, f"{root}/quarantine"))
+    # Every run reads all files again, so its rejects replace those of the run before.
+    store_price_files(spark, tables_dir, f"{root}/history", f"{root}/current", f"{root}/quarantine", run=0)
     return sinks.read_snapshot(spark, f"{root}/history", PRICE_SCHEMA)
 
 
