@@ -10,13 +10,16 @@ Character references are decoded, white space within a block becomes one space,
 and blocks are joined by line breaks in page order.
 
 Defined results: null or empty html, and pages without main text, give an empty
-text. Unclosed and stray tags are tolerated. Rows are independent of each other;
+text. Tags may be left out, unclosed or stray: the head ends at the first element that
+can't stand in it, and an element without text of its own, such as a button, ends
+with the element around it. Rows are independent of each other;
 further columns pass through.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -31,10 +34,12 @@ from gridiron.llm.page_parts import labelled_pages
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^'\">]+|\"[^\"]*\"|'[^']*')*+)>", re.S)
 NAMED = re.compile(r"(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-SILENT = frozenset("script style head noscript template svg math iframe object select textarea button canvas audio video".split())
+RAW = frozenset("script style textarea title".split())  # what they hold is no markup
+SILENT = frozenset("head noscript template svg iframe object select button canvas audio video".split())
+IN_HEAD = frozenset("head title meta link base script style noscript template".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span "
-                   "strike strong sub sup time tt u var".split())
+                   "strike strong sub sup time tt u var math semantics mi mn mo ms mtext mrow msub msup mfrac msqrt".split())
 # An opening tag of the first kind ends an open element of the second.
 ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -73,10 +78,11 @@ class Page:
 
 
 def parse(html: str) -> Page:
-    page = Page([-1], [N_TAGS - 1], [()], [0], [], [0])
+    page = Page([-1], [TAGS["body"]], [()], [0], [], [0])
     open_nodes: list[tuple[str, int]] = [("", 0)]
     text: list[str] = []
-    silent, depth, link, at = "", 0, 0, 0
+    silent, link, at = "", 0, 0
+    inside: Counter[str] = Counter()  # elements that are open within the silent one
 
     def flush() -> None:
         if text:
@@ -92,26 +98,34 @@ def parse(html: str) -> Page:
             if link:
                 page.linked[open_nodes[-1][1]] += len(piece)
 
-    for match in TOKEN.finditer(html):
-        if match.start() > at:
-            add(html[at:match.start()])
+    while match := TOKEN.search(html, at):
+        add(html[at:match.start()])
         at = match.end()
         name = match[2]
         if name is None:
             continue
         name, closing = name.lower(), bool(match[1])
-        if silent:
-            if name == silent:
-                depth += -1 if closing else 1
-                if depth == 0:
-                    silent = ""
+        if name in RAW:
+            end = None if closing else re.compile(rf"</{name}\s*>", re.I).search(html, at)
+            at = at if closing else end.end() if end else len(html)
             continue
-        if name in SILENT and not closing:
-            silent, depth = name, 1
-            if name in ("script", "style", "textarea"):  # what they hold is no markup
-                end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
-                raw_end = end.start() if end else len(html)
-                at = max(at, raw_end)
+        if silent == "head" and not closing and name not in IN_HEAD:
+            silent = ""
+        if silent:
+            if not closing:
+                inside[name] += name not in VOID
+            elif inside[name]:
+                inside[name] -= 1
+            elif name == silent:
+                silent = ""
+            elif any(name == opened for opened, _ in open_nodes):
+                silent = ""  # the element around it ends
+            if silent or name in SILENT:
+                continue
+        if name in SILENT:
+            if not closing and not match[3].endswith("/"):
+                silent = name
+                inside.clear()
             continue
         if name in VOID:
             if name in ("br", "hr"):

@@ -17,6 +17,12 @@ ARTICLES = ("<article data-main>{}</article>", "<main data-main>{}</main>", '<di
             '<div class="entry" data-main>{}</div>', "<div data-main>{}</div>", '<div role="main" data-main>{}</div>',
             '<article class="post" data-main><div class="body">{}</div></article>', "<td data-main>{}</td>")
 
+# Pages with little or nothing but their text.
+BARE = ("<body data-main>{}</body>", "<body><div data-main>{}</div></body>", "<html><body data-main>{}</body></html>",
+        "<div data-main>{}</div>", "<article data-main><p>{}</p></article>", "<body><div><div data-main>{}</div></div></body>",
+        '<nav><a href="/">{short}</a></nav><article data-main>{}</article><footer>{short}.</footer>',
+        '<body><nav><a href="/">{short}</a></nav><div data-main>{}</div><footer>{long}</footer></body>')
+
 MENUS = ("<nav>{links}</nav>", '<div class="menu">{links}</div>', '<ul id="navigation">{links}</ul>',
          '<div class="breadcrumbs">{links}</div>', '<div role="navigation">{links}</div>', "<div>{links}</div>")
 TOPS = ("<header><h1>{title}</h1>{menu}</header>", '<div class="header"><p>{title}</p>{menu}</div>',
@@ -96,4 +102,7 @@ def labelled_pages(count: int = 400, seed: int = 1) -> list[str]:
             inner = f'<div class="{pick.choice(("wrapper", "container", "page", "row"))}">{inner}</div>'
         pages.append(f"<html><head><title>{words(2, 5)}</title></head><body>{top}{maybe(NOTICES, 0.6)}{inner}"
                      f"{maybe(NOTICES, 0.2)}{maybe(ENDS, 0.9)}</body></html>")
+    for _ in range(count // 2):
+        text = pick.choice((sentence, body, lambda: words(2, 4) + "."))()
+        pages.append(fill(pick.choice(BARE)).replace("{}", text))
     return pages

@@ -2,8 +2,10 @@
 
 import itertools
 import random
+from functools import lru_cache
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gridiron.llm import chat_repair, main_text, vector_search, warc_index
@@ -41,6 +43,30 @@ def test_main_text_of_unseen_layouts():
     assert found[:2] == ["", ""] and found[4] == "One two. three" and found[5] == "T\nText of some length, with a stop."
 
 
+LONG = "The harbour stays closed until the storm has passed, says the town. Boats wait outside."
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<html><head><title>T</title><meta charset=utf-8><body><article><p>{LONG}</p></article></body></html>", LONG),
+    (f"<head><script>var a = '<div>';</script><article><p>{LONG}</p></article>", LONG),
+    (f"<html><body><div>{LONG}</div></body></html>", LONG),
+    (LONG, LONG),
+    (f"<article><p>First part, of some length.</p><svg/><p>{LONG}</p></article>", f"First part, of some length.\n{LONG}"),
+    (f"<article><div><button>Share</div><p>{LONG}</p></article>", LONG),
+    (f"<article><p>{LONG} So <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds.</p></article>", f"{LONG} So x=1 holds."),
+    (f"<article><button><span>Share</span><p>now</p></button><p>{LONG}</p></article>", LONG),
+    (f"<nav><a href=/>Home</a></nav><article><p>{LONG}</p></article><footer>All rights reserved.</footer>", LONG),
+])
+def test_pages_written_by_hand(html, text):
+    """Left-out and unclosed tags, which browsers accept; pages made up for the test."""
+    assert main_text.extract([html], hand_model()) == [text]
+
+
+@lru_cache
+def hand_model():
+    return main_text.default_model()
+
+
 def test_marginals_equal_enumeration():
     page = main_text.parse("<div><p>a</p><ul><li>b</li></ul></div>")
     forest = main_text.Forest.of([page])
