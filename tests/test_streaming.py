@@ -128,7 +128,7 @@ def test_scores_and_totals_equal_batch(spark, data_root, scratch, name):
     snap = os.path.join(scratch, "totals")
     run_in_two_parts(spark, small_chunks, lambda s, cp: jobs.start_lifetime_totals(s, snap, cp),
                      os.path.join(scratch, "b"))
-    got = sorted(tuple(r) for r in sinks.read_snapshot(spark, snap).select(
+    got = sorted(tuple(r) for r in jobs.read_lifetime_totals(spark, snap).select(
         "player_id", "player_name", "plays", "yards", "touchdowns", "points").collect())
     want = sorted(tuple(r) for r in history.lifetime_totals(spark, tables).collect())
     assert got == want
