@@ -20,6 +20,7 @@ from gridiron.sources.archive import read_archive
 from gridiron.sources.documents import read_json_lines, read_play_pool, write_play_pool
 from gridiron.sources.feed import read_plays
 from gridiron.sources.rosters import clean_rosters
+from gridiron.sources.slices import change_slices, hash_slice, read_slices
 from gridiron.sources.tables import read_table
 
 WINNER_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, user_id BIGINT, user_points DOUBLE, batch_id BIGINT"
@@ -119,17 +120,25 @@ def store_lineup(spark: SparkSession, archive_root: str, prices_dir: str, as_of:
     return version
 
 
-def upsert_latest_plays(spark: SparkSession, root: str, updates) -> int:
+def upsert_latest_plays(spark: SparkSession, root: str, updates: DataFrame) -> int:
     """Merge ``updates`` (plays) into the stored latest-play table keyed by
-    player_id and publish the result as the next version. Merging the same
-    updates again changes nothing."""
-    stored = sinks.read_snapshot(spark, root, LATEST_PLAY_SCHEMA)
-    merged = merge_latest(stored, updates)
+    player_id, rewriting only the slices that hold their players. Merging the
+    same updates again changes nothing."""
+
+    def merge(rows: DataFrame, latest: DataFrame) -> DataFrame:
+        return merge_latest(rows, latest).withColumn("slice", hash_slice("player_id"))
+
     version = _next_version(spark, root)
-    sinks.write_snapshot(merged, root, version)
+    latest = stored(merge_latest(spark.createDataFrame([], LATEST_PLAY_SCHEMA), updates))
+    change_slices(latest.withColumn("slice", hash_slice("player_id")), root, LATEST_PLAY_SCHEMA, version, merge)
     return version
 
 
+def read_latest_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The stored latest play of every player."""
+    return read_slices(spark, root, LATEST_PLAY_SCHEMA).drop("slice")
+
+
 def store_latest_plays(spark: SparkSession, tables_dir: str, root: str, cutoff: str = history.MERGE_CUTOFF) -> int:
     """Keep the latest play per player: plays before ``cutoff`` seed the
     table, then later plays are merged into it in place."""
@@ -211,7 +220,7 @@ def stored_latest_plays(spark: SparkSession, tables_dir: str, root: str | None =
     """The latest play per player, from the table that later plays were merged into."""
     root = _results(spark, root)
     store_latest_plays(spark, tables_dir, root)
-    return sinks.read_snapshot(spark, root)
+    return read_latest_plays(spark, root)
 
 
 def stored_play_pool(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -34,11 +34,14 @@ def test_store_jobs(spark, data_root, scratch):
 
     latest = os.path.join(scratch, "latest")
     jobs.store_latest_plays(spark, tables, latest)
-    once = sorted(tuple(r) for r in sinks.read_snapshot(spark, latest).collect())
+    once = sorted(tuple(r) for r in jobs.read_latest_plays(spark, latest).collect())
     assert once == sorted(tuple(r) for r in history.merge_latest_plays(spark, tables).collect())
     plays = read_plays(spark, tables)
     jobs.upsert_latest_plays(spark, latest, plays.where(F.col("play_ts") >= F.lit("2026-11-01 06:00:00").cast("timestamp")))
-    assert sorted(tuple(r) for r in sinks.read_snapshot(spark, latest).collect()) == once
+    assert sorted(tuple(r) for r in jobs.read_latest_plays(spark, latest).collect()) == once
+    version = jobs.upsert_latest_plays(spark, latest, plays.where(F.col("player_id") == once[0][0]))
+    slices = [name for name in os.listdir(os.path.join(latest, f"version={version:012d}")) if name.startswith("part=")]
+    assert len(slices) == 1 and sorted(tuple(r) for r in jobs.read_latest_plays(spark, latest).collect()) == once
 
     messages = os.path.join(scratch, "messages")
     jobs.publish_replay(spark, tables, messages, n=50)
