@@ -62,6 +62,20 @@ def has_required_fields():
             & F.col("position").isNotNull())
 
 
+def passes_and_catches(games: DataFrame) -> DataFrame:
+    """Every completed pass with every reception of its event, as structs ``passed`` and
+    ``caught``. An event is one moment of play, so it holds few statistics."""
+    entries = games.select(F.explode("periods").alias("period")).select(F.posexplode("period.pbp").alias("pbp_pos", "entry"))
+    events = entries.where(F.col("pbp_pos") >= 1).select(F.explode("entry.events").alias("event"))
+
+    def complete_record(s):
+        return s["yards"].isNotNull() & s["player"]["id"].isNotNull() & s["player"]["name"].isNotNull() & s["player"]["position"].isNotNull()
+
+    passed = F.filter("event.statistics", lambda s: (s["stat_type"] == "pass") & (s["complete"] != 0) & complete_record(s))
+    caught = F.filter("event.statistics", lambda s: (s["stat_type"] == "receive") & complete_record(s))
+    return events.select(F.explode(passed).alias("passed"), caught.alias("_caught")).select("passed", F.explode("_caught").alias("caught"))
+
+
 def extract_plays(games: DataFrame, as_written: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """The play pool: player_name, player_id, position, yards, touchdown (null as 0)."""
     stats = flatten_games(games, keep=keep or ("game_id",))

@@ -145,3 +145,97 @@ def load_price_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("published_at").alias("valid_from"), (F.max("file") + 1).alias("file"))
     return periods.join(F.broadcast(files.withColumnRenamed("published_at", "valid_to")), "file", "left").select(
         "player_name", "price", "valid_from", "valid_to")
+
+
+def passing_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which passers and catchers score together in past games, and what a user with both earns."""
+
+    def units(side: str):
+        return F.col(f"{side}.yards") + F.coalesce(f"{side}.touchdown", F.lit(0))
+
+    pairs = ex.passes_and_catches(read_games(spark, tables_dir).distinct())
+    return pairs.groupBy(F.col("passed.player.name").alias("passer"), F.col("caught.player.name").alias("receiver")).agg(
+        F.count(F.lit(1)).alias("completions"), F.sum("caught.yards").cast("long").alias("yards"),
+        F.sum(F.coalesce("caught.touchdown", F.lit(0))).cast("long").alias("touchdowns"),
+        to_points(F.sum(units("passed") + units("caught"))).alias("points"))
+
+
+PASSING_PARTNERS_SQL = """
+WITH docs AS (SELECT DISTINCT * FROM game_docs),
+per AS (SELECT unnest(periods) AS period FROM docs),
+ent AS (SELECT unnest(period.pbp) AS entry, generate_subscripts(period.pbp, 1) AS place FROM per),
+ev AS (SELECT unnest(entry.events) AS event FROM ent WHERE place > 1),
+numbered AS (SELECT row_number() OVER () AS n, event FROM ev),
+st AS (SELECT n, unnest(event.statistics) AS s FROM numbered),
+kept AS (SELECT n, s.stat_type AS kind, s.player.name AS name, s.yards AS yards, COALESCE(s.touchdown, 0) AS td FROM st
+         WHERE s.yards IS NOT NULL AND s.player.id IS NOT NULL AND s.player.name IS NOT NULL AND s.player.position IS NOT NULL
+           AND (s.stat_type = 'receive' OR (s.stat_type = 'pass' AND s.complete <> 0)))
+SELECT p.name AS passer, r.name AS receiver, COUNT(*) AS completions, SUM(r.yards)::BIGINT AS yards, SUM(r.td)::BIGINT AS touchdowns,
+       SUM(p.yards + p.td + r.yards + r.td)::DOUBLE / 100 AS points
+FROM kept p JOIN kept r ON p.n = r.n AND p.kind = 'pass' AND r.kind = 'receive' GROUP BY 1, 2"""
+
+
+def points_allowed_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each team lets its opponents score at every position, also per game."""
+    tags = read_table(spark, tables_dir, "play_games").select("msg_seq", "game_id", "team").dropDuplicates(["msg_seq"])
+    sides = stored(tags.select("game_id", "team").distinct())
+    # Plays shrink to one row per game, team and position before they meet the other teams.
+    scored = (read_plays(spark, tables_dir).join(tags.withColumnRenamed("msg_seq", "seq"), "seq").groupBy("game_id", "team", "position")
+              .agg(F.count(F.lit(1)).alias("plays"), F.sum("touchdown").alias("touchdowns"), F.sum(play_units()).alias("units")))
+    against = scored.join(sides.withColumnRenamed("team", "_other"), "game_id").where("team != _other")
+    allowed = against.groupBy(F.col("_other").alias("team"), "position").agg(
+        F.sum("plays").alias("plays"), F.sum("touchdowns").cast("long").alias("touchdowns"), F.sum("units").alias("units"))
+    games = sides.groupBy("team").agg(F.count(F.lit(1)).alias("games"))
+    return allowed.join(games, "team").select("team", "position", "plays", "touchdowns", to_points("units").alias("points"), "games",
+                                              (to_points("units") / F.col("games")).alias("points_per_game"))
+
+
+POINTS_ALLOWED_BY_TEAM_SQL = with_ctes(PLAYS_CTE_SQL, body="""
+, tags AS (SELECT DISTINCT msg_seq, game_id, team FROM play_games),
+sides AS (SELECT DISTINCT game_id, team FROM tags),
+games AS (SELECT team, COUNT(*) AS games FROM sides GROUP BY 1)
+SELECT o.team, p.position, COUNT(*) AS plays, SUM(p.touchdown)::BIGINT AS touchdowns,
+       SUM(p.yards::BIGINT + p.touchdown)::DOUBLE / 100 AS points, any_value(g.games) AS games,
+       SUM(p.yards::BIGINT + p.touchdown)::DOUBLE / 100 / any_value(g.games) AS points_per_game
+FROM plays p JOIN tags t ON t.msg_seq = p.seq JOIN sides o ON o.game_id = t.game_id AND o.team <> t.team
+JOIN games g ON g.team = o.team GROUP BY 1, 2""")
+
+
+def audit_announced_winners(spark: SparkSession, tables_dir: str, patience_seconds: int = 10) -> DataFrame:
+    """Every window's final winner beside the one announced from the plays that had
+    arrived ``patience_seconds`` after the window's end."""
+    window = F.window("play_ts", lg.LEAGUE_WINDOW)
+    plays = read_plays(spark, tables_dir, extra=("ingest_ts",)).select(
+        window.start.alias("window_start"), window.end.alias("window_end"), "player_name", play_units().alias("units"), "ingest_ts")
+    in_time = F.col("ingest_ts") <= F.col("window_end") + F.make_dt_interval(secs=F.lit(patience_seconds))
+    players = stored(plays.groupBy(*lg.WINDOW_COLS, "player_name").agg(
+        F.sum("units").alias("units"), F.sum(F.when(in_time, F.col("units"))).alias("_early"), F.count_if(~in_time).alias("_late")))
+    rosters = read_rosters(spark, tables_dir)
+    final = lg.pick_winners(lg.user_units(players, rosters)).select("window_start", "user_id", to_points("units").alias("_points"))
+    # Only windows with late plays can have had another winner, so only they are worked out twice.
+    late = players.groupBy("window_start").agg(F.sum("_late").alias("_late")).where("_late > 0").select("window_start", F.lit(True).alias("_redone"))
+    early = players.join(late, "window_start").where("_early IS NOT NULL").select(*lg.WINDOW_COLS, "player_name", F.col("_early").alias("units"))
+    first = lg.pick_winners(lg.user_units(early, rosters)).select(
+        "window_start", F.col("user_id").alias("_first"), to_points("units").alias("_first_points"))
+
+    def announced(first_column: str, final_column: str):
+        return F.when(F.col("_redone"), F.col(first_column)).otherwise(F.col(final_column))
+
+    return final.join(late, "window_start", "left").join(first, "window_start", "left").select(
+        "window_start", announced("_first", "user_id").alias("announced_user_id"), announced("_first_points", "_points").alias("announced_points"),
+        F.col("user_id").alias("final_user_id"), F.col("_points").alias("final_points"),
+        (~announced("_first", "user_id").eqNullSafe(F.col("user_id"))).alias("changed"))
+
+
+AUDIT_ANNOUNCED_WINNERS_SQL = with_ctes(PLAYS_CTE_SQL, ROSTERS_CTE_SQL, body="""
+, timed AS (SELECT *, time_bucket(INTERVAL 30 SECOND, play_ts) AS window_start, yards::BIGINT + touchdown AS units FROM plays),
+users AS (
+    SELECT window_start, user_id, SUM(units) AS units,
+           SUM(units) FILTER (WHERE ingest_ts <= window_start + INTERVAL 40 SECOND) AS early
+    FROM timed JOIN roster USING (player_name) GROUP BY 1, 2),
+final AS (SELECT * FROM users QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY units DESC, user_id) = 1),
+announced AS (SELECT * FROM users WHERE early IS NOT NULL
+              QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY early DESC, user_id) = 1)
+SELECT f.window_start, a.user_id AS announced_user_id, a.early::DOUBLE / 100 AS announced_points,
+       f.user_id AS final_user_id, f.units::DOUBLE / 100 AS final_points, a.user_id IS DISTINCT FROM f.user_id AS changed
+FROM final f LEFT JOIN announced a USING (window_start)""")

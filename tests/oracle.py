@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ("play_feed", "game_docs", "schedules", "rosters", "player_prices")
+TABLES = ("play_feed", "play_games", "game_docs", "schedules", "rosters", "player_prices")
 
 
 def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
