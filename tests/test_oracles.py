@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from gridiron.plans import approx, archive, extract, feed, history, insights, league, lineup, reports
+from gridiron.plans import approx, archive, extract, feed, history, insights, league, lineup, picks, reports
 from tests.oracle import assert_same_rows
 
-MODULES = (feed, extract, league, history, lineup, insights, archive, approx, reports)
+MODULES = (feed, extract, league, history, lineup, insights, archive, approx, reports, picks)
 CASES = sorted(
     (module.__name__.rsplit(".", 1)[1], name[:-4].lower())
     for module in MODULES for name in dir(module)
