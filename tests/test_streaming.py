@@ -221,3 +221,18 @@ def test_late_monitor_counts_what_the_league_drops(spark, data_root, scratch):
     closed = spark.read.parquet(counted).agg(F.max("window_end")).first()[0]
     arrived = spark.read.parquet(plays).where(F.window("play_ts", "30 seconds")["end"] <= F.lit(closed)).count()
     assert late.agg(F.sum("late_plays")).first()[0] == arrived - spark.read.parquet(counted).agg(F.sum("counted")).first()[0] > 0
+
+
+def test_records_of_closed_windows_are_forgotten(spark, scratch):
+    """Made-up plays, one minute a batch; each is delivered twice, the second time a batch later."""
+    incoming, out = os.path.join(scratch, "incoming"), os.path.join(scratch, "points")
+    os.makedirs(incoming)
+    minutes = [[{"msg_seq": 20 * minute + i, "feed_partition": 0, "routing_key": b"RB", "ingest_ts": utc("2016-09-11 17:05:00"),
+                 "value": message(f"2016-09-11_17:{minute:02d}:{2 * i + 15}", "a", "Ann", "RB", 1, 0)} for i in range(20)] for minute in range(5)]
+    for minute, rows in enumerate(minutes):
+        write_chunk(incoming, minute, rows + (minutes[minute - 1] if minute else rows))
+    query = jobs.start_windowed_player_points(read_feed_stream(spark, incoming, max_files_per_trigger=1), out, os.path.join(scratch, "cp"))
+    query.awaitTermination()
+    points = [r["player_points"] for r in spark.read.parquet(out).orderBy("window_start").collect()]
+    assert [round(100 * p) for p in points[:8]] == [8, 12] * 4
+    assert max(sum(op.numRowsTotal for op in p.stateOperators) for p in query.recentProgress) <= 45
