@@ -91,8 +91,7 @@ def weekly_league_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
     week = ["schedule_id", "week", "season", "season_type"]
     plays = ex.extract_plays(read_games(spark, tables_dir).distinct(), keep=("game_id",))
     scores = listed.join(plays, "game_id").groupBy(*week, "player_name").agg(F.sum(play_units()).alias("units"))
-    users = lg.user_units(scores, read_rosters(spark, tables_dir), by=week)
-    return lg.pick_winners(users, by=week).select(*week, "user_id", to_points("units").alias("user_points"))
+    return lg.pick_winners(scores, read_rosters(spark, tables_dir), by=week).select(*week, "user_id", to_points("units").alias("user_points"))
 
 
 def lineup_backtest(spark: SparkSession, tables_dir: str, budget: int = lu.BUDGET) -> DataFrame:
@@ -211,11 +210,11 @@ def audit_announced_winners(spark: SparkSession, tables_dir: str, patience_secon
     players = stored(plays.groupBy(*lg.WINDOW_COLS, "player_name").agg(
         F.sum("units").alias("units"), F.sum(F.when(in_time, F.col("units"))).alias("_early"), F.count_if(~in_time).alias("_late")))
     rosters = read_rosters(spark, tables_dir)
-    final = lg.pick_winners(lg.user_units(players, rosters)).select("window_start", "user_id", to_points("units").alias("_points"))
+    final = lg.pick_winners(players, rosters).select("window_start", "user_id", to_points("units").alias("_points"))
     # Only windows with late plays can have had another winner, so only they are worked out twice.
     late = players.groupBy("window_start").agg(F.sum("_late").alias("_late")).where("_late > 0").select("window_start", F.lit(True).alias("_redone"))
     early = players.join(late, "window_start").where("_early IS NOT NULL").select(*lg.WINDOW_COLS, "player_name", F.col("_early").alias("units"))
-    first = lg.pick_winners(lg.user_units(early, rosters)).select(
+    first = lg.pick_winners(early, rosters).select(
         "window_start", F.col("user_id").alias("_first"), to_points("units").alias("_first_points"))
 
     def announced(first_column: str, final_column: str):

@@ -1,3 +1,7 @@
+import random
+from collections import defaultdict
+from datetime import timedelta, timezone
+
 from pyspark.sql import functions as F
 
 from gridiron.operators import league as lg
@@ -61,3 +65,31 @@ def test_global_row_number_matches_sort(spark):
     got = sorted(ranked, key=lambda r: r["rank"])
     assert [r["rank"] for r in got] == list(range(1, 501))
     assert [(r["user_id"], r["units"]) for r in got] == expected
+
+
+def test_winners_match_plain_sums(spark):
+    """Ties, users without plays beside users below 0, and picks that count for some windows only."""
+    rng = random.Random(5)
+    start = utc("2026-11-01 04:00:00")
+    windows = [(start + timedelta(seconds=30 * i), start + timedelta(seconds=30 * i + 30)) for i in range(600)]
+    players = [(*w, f"p{p}", rng.randint(-3, 2)) for w in windows for p in range(12) if rng.random() < 0.2]
+    rosters = [(user, f"p{p}", *rng.choice([(None, None), (windows[99][1], None), (None, windows[300][1])]))
+               for user in (-2**63, *range(1, 400)) for p in rng.sample(range(14), rng.randint(1, 5))]
+    units = spark.createDataFrame(players, "window_start TIMESTAMP, window_end TIMESTAMP, player_name STRING, units BIGINT")
+    held = spark.createDataFrame(rosters, "user_id BIGINT, player_name STRING, valid_from TIMESTAMP, valid_to TIMESTAMP")
+
+    def expected(periods: bool) -> set:
+        holders = defaultdict(list)
+        for user, name, since, until in rosters:
+            holders[name].append((user, since, until))
+        sums = defaultdict(lambda: defaultdict(int))
+        for _, end, name, scored in players:
+            for user, since, until in holders[name]:
+                if not periods or ((since is None or since <= end) and (until is None or until > end)):
+                    sums[end][user] += scored
+        return {(end, *min((-total, user) for user, total in users.items())) for end, users in sums.items()}
+
+    for periods, frame in ((False, held.select("user_id", "player_name")), (True, held)):
+        won = lg.pick_winners(units, frame).collect()
+        assert {(r.window_end.replace(tzinfo=timezone.utc), -r.units, r.user_id) for r in won} == expected(periods)
+        assert len(won) == len(expected(periods))
