@@ -93,3 +93,21 @@ def test_winners_match_plain_sums(spark):
         won = lg.pick_winners(units, frame).collect()
         assert {(r.window_end.replace(tzinfo=timezone.utc), -r.units, r.user_id) for r in won} == expected(periods)
         assert len(won) == len(expected(periods))
+
+
+def test_user_windows_match_plain_sums(spark):
+    rng = random.Random(8)
+    start = utc("2026-11-01 04:00:00")
+    windows = [start + timedelta(seconds=30 * i) for i in range(40) if i % 9]
+    players = [(w, f"p{p}", rng.randint(-3, 3)) for w in windows for p in range(6) if rng.random() < 0.3]
+    rosters = [(user, f"p{p}") for user in range(30) for p in rng.sample(range(8), rng.randint(1, 3))]
+    found = lg.user_windows(spark.createDataFrame(players, "window_start TIMESTAMP, player_name STRING, units BIGINT"),
+                            spark.createDataFrame(rosters, "user_id BIGINT, player_name STRING"), running=True).collect()
+    want, so_far = set(), defaultdict(int)
+    for window in windows:
+        for user in range(30):
+            scored = [units for w, name, units in players if w == window and (user, name) in rosters]
+            so_far[user] += sum(scored)
+            if scored:
+                want.add((window, user, sum(scored), so_far[user]))
+    assert {(r[0].replace(tzinfo=timezone.utc), *r[1:]) for r in found} == want and len(found) == len(want)
