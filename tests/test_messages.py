@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridiron.functions.messages import encode_value
+from gridiron.functions.messages import PLAIN_MESSAGE, decoded_fields, encode_value
 from gridiron.sources.feed import decode_feed, plays_from_feed, rejects_from_feed
 from tests.helpers import feed_frame, message
 
@@ -90,3 +90,21 @@ def test_value_must_be_one_object_and_nothing_else(spark):
     good = message("2016-09-11_17:00:05", "p1", "A}{ b", "QB", 2147483647, 1)
     faulty = [f"{good} {good}", f"{good},{good}", f"{good}}}", f"{good}]}}", good.replace('"', "'")]
     assert reasons(spark, [good, f" {good}\n", *faulty]) == [None, None] + ["unparsed"] * 5
+
+
+def test_plain_messages_decode_like_any_other(spark):
+    """Made-up messages: the same fields in another order are read the general way."""
+    texts = ["Ann", "", "Zo\\u00eb \\\"Z\\\"", "\\ud83c\\udfc8", "\\u00eb" * 30]
+    fields = [["2026-11-01_04:00:00", "7", name, name, "QB", yards, touchdown] for name in texts for yards in ("0", "-12", "999999999", "1000000000000")
+              for touchdown in ("1", None)] + [["2026-13-01_04:00:00", "7", "a", "Ann", "QB", "1", "0"]]
+    names = ["timestamp", "epoch_timestamp", "player_id", "player_name", "position", "yards", "touchdown"]
+    quoted = {"timestamp", "player_id", "player_name", "position"}
+    rows = []
+    for values in fields:
+        parts = [f'"{name}": "{value}"' if name in quoted else f'"{name}": {value}' for name, value in zip(names, values) if value is not None]
+        rows.append(("{" + ", ".join(parts) + "}", "{" + ", ".join(reversed(parts)) + "}"))
+    frame = spark.createDataFrame(rows, "plain STRING, other STRING")
+    assert frame.where(F.col("plain").rlike(PLAIN_MESSAGE)).count() == 25
+    assert frame.where(F.col("other").rlike(PLAIN_MESSAGE)).count() == 0
+    plain, other = ([tuple(r) for r in frame.select(*[c.alias(n) for n, c in decoded_fields(name).items()]).collect()] for name in ("plain", "other"))
+    assert plain == other
