@@ -1,10 +1,11 @@
 import json
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridiron.functions.messages import PLAIN_MESSAGE, decoded_fields, encode_value
+from gridiron.functions.messages import PLAIN_MESSAGE, PLAIN_PLAY, decoded_fields, encode_value, plain_plays
 from gridiron.sources.feed import decode_feed, plays_from_feed, rejects_from_feed
 from tests.helpers import feed_frame, message
 
@@ -108,3 +109,16 @@ def test_plain_messages_decode_like_any_other(spark):
     assert frame.where(F.col("other").rlike(PLAIN_MESSAGE)).count() == 0
     plain, other = ([tuple(r) for r in frame.select(*[c.alias(n) for n, c in decoded_fields(name).items()]).collect()] for name in ("plain", "other"))
     assert plain == other
+
+
+def test_whole_columns_of_plain_plays_decode_like_single_messages(spark):
+    """Made-up messages: those in the senders' own form are read as a column, with the result of the general way."""
+    good = message("2026-11-01_05:00:00", "p1", "Zoë", "QB", 7, 1, producer="replay-2")
+    other = [good.replace("11-01", "02-30"), good.replace("Zo", "\\q"), good.replace("Zo", "\\ud83c"), good.replace(": 7", ": 7.0"), good + "}", None, ""]
+    values = [good, good.replace("Zo", "\\ud83c\\udfc8"), good.replace("11-01", "02-28"), *other]
+    plays = plain_plays(pa.array(values))
+    assert [play.is_valid for play in plays] == [True] * 3 + [False] * len(other)
+    columns = [column.split()[0] for column in PLAIN_PLAY.split(", ")]
+    frame = spark.createDataFrame([(value,) for value in values[:3]], "value STRING").coalesce(1)
+    general = frame.select(*[decoded_fields()[name].alias(name) for name in columns]).toArrow().to_pylist()
+    assert plays[:3].to_pylist() == general
