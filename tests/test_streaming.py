@@ -236,3 +236,19 @@ def test_records_of_closed_windows_are_forgotten(spark, scratch):
     points = [r["player_points"] for r in spark.read.parquet(out).orderBy("window_start").collect()]
     assert [round(100 * p) for p in points[:8]] == [8, 12] * 4
     assert max(sum(op.numRowsTotal for op in p.stateOperators) for p in query.recentProgress) <= 45
+
+
+def test_an_open_window_keeps_one_row_per_player(spark, scratch):
+    """Made-up plays: 40 of one player, each sent again in a later batch, then one that closes the window."""
+    ingest = utc("2016-09-11 17:05:00")
+    plays = [{"msg_seq": seq, "feed_partition": seq % 2, "routing_key": b"QB", "ingest_ts": ingest,
+              "value": message(f"2016-09-11_17:00:{seq // 2:02d}", "q1", "Quinn", "QB", seq)} for seq in range(40)]
+    last = {**plays[0], "msg_seq": 99, "value": message("2016-09-11_17:09:00", "q1", "Quinn", "QB", 1)}
+    incoming, out = os.path.join(scratch, "incoming"), os.path.join(scratch, "points")
+    os.makedirs(incoming)
+    for index, rows in enumerate([plays, plays, [last]]):
+        write_chunk(incoming, index, rows)
+    query = jobs.start_windowed_player_points(read_feed_stream(spark, incoming, max_files_per_trigger=1), out, os.path.join(scratch, "checkpoint"))
+    query.awaitTermination()
+    assert [(row["player_name"], row["player_points"]) for row in spark.read.parquet(out).collect()] == [("Quinn", sum(range(40)) / 100)]
+    assert max(state["numRowsTotal"] for progress in query.recentProgress for state in progress["stateOperators"]) <= 2
