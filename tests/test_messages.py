@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridiron.functions.messages import PLAIN_MESSAGE, PLAIN_PLAY, decoded_fields, encode_value, plain_plays
-from gridiron.sources.feed import decode_feed, plays_from_feed, rejects_from_feed
+from gridiron.sources.feed import decode_feed, plays_from_feed, read_plays, rejects_from_feed
 from tests.helpers import feed_frame, message
 
 # A valid message with non-ASCII letters, made up for the test.
@@ -122,3 +122,10 @@ def test_whole_columns_of_plain_plays_decode_like_single_messages(spark):
     frame = spark.createDataFrame([(value,) for value in values[:3]], "value STRING").coalesce(1)
     general = frame.select(*[decoded_fields()[name].alias(name) for name in columns]).toArrow().to_pylist()
     assert plays[:3].to_pylist() == general
+
+
+def test_plays_are_dealt_out_after_decoding(spark, data_root):
+    """Whole messages are several times larger than the plays in them."""
+    plan = read_plays(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("MapInArrow", 1)
+    assert "Repartition" in above and "Repartition" not in below
