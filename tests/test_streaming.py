@@ -204,6 +204,25 @@ def test_league_reads_rosters_afresh(spark, scratch):
     assert seen == [[], [1], [2]]
 
 
+def test_league_reads_no_rosters_until_a_window_closes(spark, scratch):
+    incoming, read = os.path.join(scratch, "incoming"), []
+    os.makedirs(incoming)
+
+    def rosters():
+        read.append(True)
+        return spark.createDataFrame([(1, "Ann")], "user_id BIGINT, player_name STRING")
+
+    for i, reads in enumerate((0, 1)):
+        write_chunk(incoming, i, [{"msg_seq": i, "feed_partition": 0, "routing_key": b"RB", "ingest_ts": utc("2016-09-11 17:05:00"),
+                                   "value": message(f"2016-09-11_17:0{i}:05", "a", "Ann", "RB", 9, 0)}])
+        query = jobs.start_league(read_feed_stream(spark, incoming), rosters, os.path.join(scratch, "winners"), os.path.join(scratch, "current"),
+                                  os.path.join(scratch, "cp"))
+        query.awaitTermination()
+        assert query.exception() is None and len(read) == reads
+    won = sinks.read_log(spark, os.path.join(scratch, "winners"), jobs.WINNER_SCHEMA).collect()
+    assert [(r["user_id"], r["user_points"]) for r in won] == [(1, 0.09)]
+
+
 def test_unfinished_snapshot_stays_hidden(spark, scratch):
     root = os.path.join(scratch, "table")
     for version in range(6):
